@@ -210,3 +210,40 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         lo, hi, fr = F.col(f"__lo_{nm}"), F.col(f"__hi_{nm}"), F.col(f"__fr_{nm}")
         out = out.withColumn(nm, lo + (hi - lo) * fr).drop(f"__lo_{nm}", f"__hi_{nm}", f"__fr_{nm}")
     return out
+
+
+def running_totals(df: DataFrame, order_by: Sequence[SortSpec], cols: Sequence[str], partition_by: Sequence[str] = (),
+                   suffix: str = "_cum", total: int | None = None, buckets: int | None = None) -> DataFrame:
+    """Running sums of ``cols`` in ``order_by`` order (inclusive of the row), per ``partition_by``.
+
+    Same plan as :func:`row_index`: sampled range buckets over the whole sort key, a window
+    inside each bucket and per-bucket offsets from a small aggregate, so neither one key
+    nor the absence of a partition key puts all rows in one task. The order should be total.
+    """
+    part = list(partition_by)
+    order = [_spec(s) for s in order_by]
+    keys = [(p, True) for p in part] + order
+    if total is None:
+        total = df.count()
+    if buckets is None:
+        buckets = max(1, min(MAX_BUCKETS, math.ceil(total / ROWS_PER_BUCKET)))
+    bucket = "__bucket"
+    if buckets > 1:
+        dtypes = [df.schema[k].dataType for k, _ in keys]
+        bounds = range_boundaries(df, keys, buckets, total)
+        with_bucket = df.withColumn(bucket, _bucket_expr(keys, dtypes, bounds))
+    else:
+        with_bucket = df.withColumn(bucket, F.lit(0))
+    inside = Window.partitionBy(bucket, *part).orderBy(*sort_columns(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = with_bucket.withColumns({f"__l_{c}": F.sum(c).over(inside) for c in cols})
+    sums = with_bucket.groupBy(*part, bucket).agg(*[F.sum(c).alias(f"__s_{c}") for c in cols])
+    earlier = Window.partitionBy(*part).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*part, bucket, *[F.coalesce(F.sum(f"__s_{c}").over(earlier), F.lit(0)).alias(f"__o_{c}")
+                                           for c in cols])
+    offsets = offsets.withColumnsRenamed({c: f"__k_{c}" for c in part + [bucket]})
+    joined = local.join(F.broadcast(offsets) if not part else offsets,
+                        [local[c].eqNullSafe(F.col(f"__k_{c}")) for c in part + [bucket]], "inner")
+    out = joined.withColumns({f"{c}{suffix}": F.col(f"__o_{c}") + F.col(f"__l_{c}") for c in cols})
+    return out.drop(bucket, *[f"__k_{c}" for c in part + [bucket]], *[f"__l_{c}" for c in cols],
+                    *[f"__o_{c}" for c in cols])
