@@ -25,11 +25,10 @@ def retail_lines(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- RFM
 
-def rfm_scores(lines: DataFrame, as_of: str = RFM_AS_OF, tiles: int = 5) -> DataFrame:
-    """Recency, frequency and average-invoice scores per known customer, 1 best.
+def customer_measures(lines: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
+    """Per known customer: country, total spend, average invoice value, days since last invoice, invoices.
 
-    Lines are rounded, totalled per invoice, summarised per customer, then scored with
-    three global NTILEs whose ties fall to the smaller customer id.
+    Lines are rounded and totalled per invoice first, then summarised per customer.
     """
     known = lines.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", "invoice_no", "country",
@@ -48,6 +47,16 @@ def rfm_scores(lines: DataFrame, as_of: str = RFM_AS_OF, tiles: int = 5) -> Data
         (F.col("__sum").cast("double") / F.col("customer_volume")).alias("customer_average"),
         F.col("days_since_last").cast("int").alias("days_since_last"),
         F.col("customer_volume").cast("long").alias("customer_volume"))
+    return customers
+
+
+def rfm_scores(lines: DataFrame, as_of: str = RFM_AS_OF, tiles: int = 5) -> DataFrame:
+    """Recency, frequency and average-invoice scores per known customer, 1 best.
+
+    Customer measures are scored with three global NTILEs whose ties fall to the smaller
+    customer id.
+    """
+    customers = customer_measures(lines, as_of)
     customers = cut_lineage(customers)
     total = customers.count()
     scored = customers
