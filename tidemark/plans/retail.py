@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import (US_DATETIME, is_cancellation, line_amount, money, parse_date,
                                         parse_timestamp_ntz)
 from tidemark.operators.ordering import quantile_bucket
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, fresh_dir
 from tidemark.sources.tables import RETAIL_LINES_SCHEMA, read_table
 
 RFM_AS_OF = "2018-01-01"
@@ -228,6 +228,30 @@ def retail_lines_clean(spark: SparkSession, base: str, table: str = "retail_line
     return spark.table(table).drop("invoice_month")
 
 
+# ---------------------------------------------------------------- CSV export
+
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV with a header; quoted fields where needed, inner quotes doubled, nulls empty and blanks kept."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read CSV written by :func:`write_csv` with the declared schema (no inference)."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+
+
+def retail_csv_roundtrip(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Export the invoice lines to CSV and read them back with the declared schema."""
+    target = path or fresh_dir(spark, "retail_csv")
+    write_csv(retail_lines(spark, base), target)
+    return read_csv(spark, target, RETAIL_LINES_SCHEMA)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by tests
 
 _DUCK_LINES = """
