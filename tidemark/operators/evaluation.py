@@ -88,3 +88,19 @@ def roc_curve(df: DataFrame, label: Column, score: Column) -> DataFrame:
                         (F.col("__p_cum") / F.lit(pos)).alias("tpr") if pos else F.lit(None).cast("double").alias("tpr"))
     start = df.sparkSession.createDataFrame([(float("inf"), 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return points.unionByName(start).withColumn("auc", F.lit(auc).cast(T.DoubleType()))
+
+
+def masked_token_metrics(df: DataFrame, logits: str, labels: str, pad_label: int = -1) -> DataFrame:
+    """Mean cross-entropy and accuracy of per-token class scores over the non-padding tokens.
+
+    ``logits`` is array<array<double>> (tokens x classes), ``labels`` array<int> of the same
+    length; tokens whose label is ``pad_label`` are ignored. Loss uses a stable log-sum-exp.
+    One row: tokens, loss, accuracy.
+    """
+    pairs = df.select(F.explode(F.arrays_zip(F.col(logits).alias("z"), F.col(labels).alias("y"))).alias("t")).select(
+        F.col("t.z").alias("z"), F.col("t.y").alias("y")).filter(F.col("y") != pad_label)
+    mx = F.array_max("z")
+    lse = mx + F.log(F.aggregate("z", F.lit(0.0), lambda a, v: a + F.exp(v - mx)))
+    loss = lse - F.element_at("z", F.col("y") + 1)
+    hit = (F.array_position("z", mx) - 1 == F.col("y")).cast("double")
+    return pairs.agg(F.count(F.lit(1)).alias("tokens"), F.avg(loss).alias("loss"), F.avg(hit).alias("accuracy"))
