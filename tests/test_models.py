@@ -104,3 +104,29 @@ def test_running_totals_match_cumsum(spark):
     for g, part in per.groupby("g"):
         part = part.sort_values("k", ascending=False)
         assert np.allclose(part["v_cum"].to_numpy(), np.cumsum(part["v"].to_numpy()))
+
+
+def test_silhouette_matches_brute_force(spark, small):
+    from tidemark.operators.neighbors import mean_silhouettes
+    data, _ = segments.standardized_customers(spark, small)
+    x = data.toPandas()[segments.FEATURES].to_numpy(float)
+    runs = kmeans.fit_many(data, segments.FEATURES, [2, 3], starts=3)
+    sets = {f"c{k}": kmeans.best_of(runs, k).centres for k in (2, 3)}
+    labelled = kmeans.assign_many(data, segments.FEATURES, sets)
+    pdf = labelled.toPandas()
+    x = pdf[segments.FEATURES].to_numpy(float)
+    sizes = [[int((pdf[c] == j).sum()) for j in range(sets[c].shape[0])] for c in sets]
+    got = mean_silhouettes(labelled, segments.FEATURES, list(sets), sizes, block_rows=64)
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    for g, c in zip(got, sets):
+        lab = pdf[c].to_numpy()
+        s = []
+        for i in range(len(x)):
+            own = lab == lab[i]
+            if own.sum() <= 1:
+                s.append(0.0)
+                continue
+            a = d[i, own].sum() / (own.sum() - 1)
+            b = min(d[i, lab == j].mean() for j in set(lab) if j != lab[i])
+            s.append((b - a) / max(a, b))
+        assert np.isclose(g, np.mean(s), rtol=1e-9)
