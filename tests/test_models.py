@@ -130,3 +130,27 @@ def test_silhouette_matches_brute_force(spark, small):
             b = min(d[i, lab == j].mean() for j in set(lab) if j != lab[i])
             s.append((b - a) / max(a, b))
         assert np.isclose(g, np.mean(s), rtol=1e-9)
+
+
+def test_batched_penalized_logistic_reaches_optimum(spark, medium, targets):
+    from tidemark.operators import glm
+    x, y = _design(targets)
+    x = (x - np.r_[0, x[:, 1:].mean(0)]) / np.r_[1, x[:, 1:].std(0)]
+    fold = (targets["customer_id"].to_numpy() % 3).astype(int)
+    pdf = {"__y": y, "__fold": fold, **{f"__x{i}": x[:, i + 1] for i in range(x.shape[1] - 1)}}
+    import pandas as pd
+    data = spark.createDataFrame(pd.DataFrame(pdf))
+    models = [glm.PenalizedModel("l2", 0.5, None), glm.PenalizedModel("l1", 0.05, 1), glm.PenalizedModel("l1", 5.0, None)]
+    betas = glm.fit_penalized_many(data, x.shape[1], models, max_iter=100, rel_tol=1e-14)
+
+    def objective(b, m):
+        use = fold != (m.holdout if m.holdout is not None else -1)
+        eta = x[use] @ b
+        ll = (y[use] * eta - np.logaddexp(0, eta)).sum()
+        return (0.5 * b[1:] @ b[1:] if m.penalty == "l2" else np.abs(b[1:]).sum()) - m.c * ll
+
+    rng = np.random.default_rng(0)
+    for b, m in zip(betas, models):
+        best = objective(b, m)
+        for _ in range(50):
+            assert objective(b + rng.normal(scale=1e-3, size=b.size), m) >= best - 1e-9
