@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import row_index
@@ -34,3 +34,31 @@ def hashed_sample(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
     """
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
     return df.withColumn("__h", h).orderBy("__h", key).limit(n).drop("__h")
+
+
+def split_ordered(df: DataFrame, fractions: dict[str, float], order_by, name: str = "split") -> DataFrame:
+    """Label rows by position in ``order_by`` order: the first share goes to the first name, and so on.
+
+    For time-ordered splits (train on the past, test on the future). Positions come from the
+    distributed row index, so no single task sorts everything.
+    """
+    total = df.count()
+    idx = row_index(df, order_by, name="__p", total=total)
+    label, edge = None, 0.0
+    for split, share in fractions.items():
+        edge += share
+        cond = F.col("__p") < F.lit(edge * total)
+        label = F.when(cond, F.lit(split)) if label is None else label.when(cond, F.lit(split))
+    last = list(fractions)[-1]
+    return idx.withColumn(name, label.otherwise(F.lit(last))).drop("__p")
+
+
+def label_encode(df: DataFrame, col: str, name: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Integer codes 0.. for the sorted distinct values of ``col`` (NULL stays NULL), and the code table.
+
+    The code table has one row per level; levels are few by nature of a categorical column.
+    """
+    levels = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    codes = levels.withColumn("code", (F.row_number().over(Window.orderBy(col)) - 1).cast("int"))
+    out = df.join(codes.withColumnRenamed("code", name or f"{col}_code"), col, "left")
+    return out, codes
