@@ -228,6 +228,27 @@ def retail_lines_clean(spark: SparkSession, base: str, table: str = "retail_line
     return spark.table(table).drop("invoice_month")
 
 
+# ---------------------------------------------------------------- cohorts
+
+def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Known customers by first-purchase month: how many buy again k months later, and the share.
+
+    Sale lines (no cancellations) are reduced to distinct (customer, month) first; each
+    customer's cohort is its earliest month, joined back on the customer key.
+    """
+    lines = retail_lines(spark, base).filter(F.col("customer_id").isNotNull() & ~is_cancellation())
+    month = F.trunc(parse_date("invoice_date", US_DATETIME), "month")
+    active = lines.select("customer_id", month.alias("month")).filter(F.col("month").isNotNull()).distinct()
+    cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    j = active.join(cohort, "customer_id").withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("int"))
+    counts = j.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.filter(F.col("months_since") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"))
+
+
 # ---------------------------------------------------------------- CSV export
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -344,3 +365,14 @@ s AS (SELECT country, customer_id, CAST(sum(amount) AS DECIMAL(18,2)) AS spend F
 SELECT country, customer_id, spend FROM (
   SELECT *, row_number() OVER (PARTITION BY country ORDER BY spend DESC, customer_id) AS r FROM s) WHERE r = 1
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH l AS ({_DUCK_LINES}),
+a AS (SELECT DISTINCT customer_id, date_trunc('month', d)::DATE AS month FROM l
+      WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C') AND d IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY customer_id),
+n AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since,
+             count(*) AS customers FROM a JOIN c USING (customer_id) GROUP BY ALL)
+SELECT n.cohort_month, months_since, n.customers, s.customers AS cohort_size, n.customers / s.customers AS retention
+FROM n JOIN (SELECT cohort_month, customers FROM n WHERE months_since = 0) s USING (cohort_month)
+"""
