@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import (US_DATETIME, is_cancellation, line_amount, money, parse_date,
                                         parse_timestamp_ntz)
-from tidemark.operators.ordering import quantile_bucket
+from tidemark.operators.ordering import quantile_bucket, running_totals
 from tidemark.session import cut_lineage, fresh_dir
 from tidemark.sources.tables import RETAIL_LINES_SCHEMA, read_table
 
@@ -249,6 +249,24 @@ def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
         (F.col("customers") / F.col("cohort_size")).alias("retention"))
 
 
+def customer_running_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Each known customer's invoices in time order with the running total of spend.
+
+    Lines are totalled per invoice first; the running sum uses range-bucketed running totals
+    keyed by (customer, time, invoice), so the wholesale account that holds a tenth of all
+    lines is spread over many tasks instead of one window partition.
+    """
+    lines = retail_lines(spark, base).filter(F.col("customer_id").isNotNull())
+    inv = lines.groupBy("customer_id", "invoice_no").agg(
+        F.min(parse_timestamp_ntz("invoice_date", US_DATETIME)).alias("invoice_at"),
+        F.sum(line_amount()).cast("decimal(18,2)").alias("invoice_total"))
+    inv = cut_lineage(inv)
+    out = running_totals(inv, ["invoice_at", "invoice_no"], ["invoice_total"], partition_by=["customer_id"],
+                         suffix="__cum")
+    return out.select("customer_id", "invoice_no", "invoice_at", "invoice_total",
+                      F.col("invoice_total__cum").cast("decimal(20,2)").alias("running_total"))
+
+
 # ---------------------------------------------------------------- CSV export
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -376,3 +394,13 @@ n AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT)
 SELECT n.cohort_month, months_since, n.customers, s.customers AS cohort_size, n.customers / s.customers AS retention
 FROM n JOIN (SELECT cohort_month, customers FROM n WHERE months_since = 0) s USING (cohort_month)
 """
+
+CUSTOMER_RUNNING_SPEND_SQL = f"""
+WITH l AS ({_DUCK_LINES}),
+i AS (SELECT customer_id, invoice_no, min(try_strptime(invoice_date, '%m/%d/%Y %H:%M')) AS invoice_at,
+             CAST(sum(amount) AS DECIMAL(18,2)) AS invoice_total FROM l WHERE customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT customer_id, invoice_no, invoice_at, invoice_total,
+  CAST(sum(invoice_total) OVER (PARTITION BY customer_id ORDER BY invoice_at NULLS FIRST, invoice_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(20,2)) AS running_total
+FROM i
+"""
