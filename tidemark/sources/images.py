@@ -98,3 +98,16 @@ def image_payloads(spark: SparkSession, folder: str, pattern: str = "*.p[gp]m",
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true") \
         .load(folder)
     return image_payloads_from(files.select("path", "content"), **kw)
+
+
+def read_labelled_images(spark: SparkSession, root: str) -> DataFrame:
+    """Images below ``root`` (PNG, JPEG, ...) decoded by Spark's image source, labelled by their folder.
+
+    One row per readable image: path, label (the name of the folder holding the file), height,
+    width, channels and the raw bytes in Spark's BGR order; undecodable files are dropped.
+    """
+    df = spark.read.format("image").option("dropInvalid", "true").option("recursiveFileLookup", "true").load(root)
+    return df.select(F.col("image.origin").alias("path"),
+                     F.regexp_extract(F.col("image.origin"), r"([^/]+)/[^/]+$", 1).alias("label"),
+                     F.col("image.height").alias("height"), F.col("image.width").alias("width"),
+                     F.col("image.nChannels").alias("channels"), F.col("image.data").alias("data"))
