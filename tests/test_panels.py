@@ -94,3 +94,22 @@ def test_forecast_windows_match_pandas(spark, small, temps):
             r = got[(*key, d[i])]
             assert np.allclose(r["inputs"], win) and np.isclose(r["target"], tgt)
     assert want == len(got)
+
+
+def test_thank_you_prompts_format(spark, small):
+    got = {r["user_id"]: r["prompt"] for r in channels.subscriber_thank_you_prompts(spark, small).collect()}
+    subs = spark.read.parquet(f"{small}/subscribers.parquet").toPandas()
+    buys = spark.read.parquet(f"{small}/shop_purchases.parquet").toPandas()
+    from decimal import Decimal, ROUND_HALF_UP
+    buys["amt"] = buys["purchase_amount"].map(lambda v: Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+    for _, s in subs.dropna(subset=["email"]).iterrows():
+        mine = buys[buys["user_id"] == s["user_id"]]
+        if mine.empty:
+            assert s["user_id"] not in got
+            continue
+        online = sum(mine.loc[mine["channel"] == "web", "amt"], Decimal("0.00"))
+        store = sum(mine.loc[mine["channel"] == "store", "amt"], Decimal("0.00"))
+        want = (f"Write a short thank-you note to the reader at {s['email'].strip().lower()}. They made {len(mine)} "
+                f"purchases worth {online + store:.2f} ({online:.2f} online, {store:.2f} in store). "
+                f"Mention the newsletter.")
+        assert got[s["user_id"]] == want
