@@ -80,3 +80,19 @@ def test_tree_svr_and_holdout(spark, medium):
     assert e["test_rows"] > 0 and np.isclose(e["rmse"] ** 2, e["mse"])
     s = housing.house_price_svr(spark, medium).collect()
     assert len(s) == 4 and all(r["objective"] > 0 for r in s)
+
+
+def test_svr_objective_near_minimum(spark, medium, sales):
+    x = sales[housing.REGRESSORS].to_numpy(float)
+    z = (x - x.mean(0)) / x.std(0)
+    y = sales["price"].to_numpy(float)
+    a = np.column_stack([np.ones(len(y)), z])
+    theta = np.r_[np.median(y), np.zeros(3)]
+    for _ in range(3000):
+        w = 1.0 / np.maximum(np.abs(y - a @ theta), 1e-9)
+        m = (a.T * w) @ a
+        m[1:, 1:] += np.eye(3)
+        theta = np.linalg.solve(m, (a.T * w) @ y)
+    best = 0.5 * theta[1:] @ theta[1:] + np.abs(y - a @ theta).sum()
+    got = housing.house_price_svr(spark, medium).first()["objective"]
+    assert got <= best * (1 + 1e-3)

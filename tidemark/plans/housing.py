@@ -323,7 +323,7 @@ def house_price_tree(spark: SparkSession, base: str, depth: int = 3) -> DataFram
 
 
 def house_price_svr(spark: SparkSession, base: str, c: float = 1.0, iterations: int = 80,
-                    tolerance: float = 1e-8) -> DataFrame:
+                    tolerance: float = 1e-6) -> DataFrame:
     """Linear epsilon-insensitive regression (epsilon 0) on standardised regressors.
 
     Minimises 0.5·|w|² + C·Σ|price - w·x - b| by iteratively reweighted least squares: each
