@@ -116,3 +116,31 @@ def test_file_readers(spark):
     assert [r["text"] for r in tabs] == ["x, y", 'q"t']
     text = files.read_text(spark, os.path.join(folder, "fixed.txt"), whole=True).first()
     assert text["text"].count("\n") == 2 and text["path"].endswith("fixed.txt")
+
+
+def test_crosstab_groups_and_joins(spark):
+    df = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 3.0), ("a", "y", 5.0), ("b", "x", 2.0)],
+                               "r string, c string, v double")
+    idx = {(r["r"], r["c"]): r["share"] for r in frames.crosstab(df, ["r"], "c", "index").collect()}
+    assert np.isclose(idx[("a", "y")], 2 / 3) and np.isclose(idx[("b", "x")], 1.0)
+    col = {(r["r"], r["c"]): r["share"] for r in frames.crosstab(df, ["r"], "c", "columns").collect()}
+    assert np.isclose(col[("a", "x")], 0.5)
+    tot = {(r["r"], r["c"]): r["share"] for r in frames.crosstab(df, ["r"], "c", "all").collect()}
+    assert np.isclose(sum(tot.values()), 1.0)
+    means = {(r["r"], r["c"]): r["mean"] for r in frames.crosstab(df, ["r"], "c", value="v").collect()}
+    assert means[("a", "y")] == 4.0
+    lists = {r["r"]: r["c"] for r in frames.collect_group(df, ["r"], "c", order_by="v", sep="|").collect()}
+    assert lists == {"a": "x|y|y", "b": "x"}
+    orders = spark.createDataFrame([(1, 10.0), (1, 5.0), (2, 7.0)], "k int, amount double")
+    ships = spark.createDataFrame([(1, 2), (1, 3), (3, 1)], "k int, qty int")
+    joined = {r["k"]: (r["amount"], r["qty"]) for r in frames.join_aggregates(
+        {"o": (orders, [F.sum("amount").alias("amount")]), "s": (ships, [F.sum("qty").alias("qty")])}, ["k"]).collect()}
+    assert joined == {1: (15.0, 5), 2: (7.0, None), 3: (None, 1)}
+    factor = spark.createDataFrame([(1, 2.0), (4, 3.0)], "k int, factor double")
+    scaled = {r["k"]: r["amount"] for r in frames.aligned_arithmetic(orders.filter("amount < 10"), factor, ["k"],
+                                                                      ["amount"]).collect()}
+    assert scaled == {1: 10.0, 2: None, 4: None}
+    chained = frames.join_full([orders.groupBy("k").count(), ships.groupBy("k").agg(F.max("qty").alias("m"))], ["k"])
+    assert sorted(r["k"] for r in chained.collect()) == [1, 2, 3]
+    both = frames.concat_rows(orders, ships)
+    assert both.count() == 6 and set(both.columns) == {"k", "amount", "qty"}
