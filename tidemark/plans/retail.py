@@ -267,6 +267,22 @@ def customer_running_spend(spark: SparkSession, base: str) -> DataFrame:
                       F.col("invoice_total__cum").cast("decimal(20,2)").alias("running_total"))
 
 
+def monthly_revenue_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Net revenue per calendar month (cancellations subtract) with the change against the previous month.
+
+    Lines reduce to one row per month first, so the ordered window runs over a few dozen rows.
+    """
+    lines = retail_lines(spark, base)
+    month = F.trunc(parse_date("invoice_date", US_DATETIME), "month")
+    per = lines.filter(month.isNotNull()).groupBy(month.alias("month")).agg(
+        F.sum(line_amount()).cast("decimal(18,2)").alias("revenue"), F.count_distinct("invoice_no").alias("invoices"))
+    prev = F.lag("revenue").over(Window.orderBy("month"))
+    change = (F.col("revenue") - prev).cast("decimal(19,2)")
+    return per.select("month", "revenue", "invoices", prev.alias("prev_revenue"), change.alias("change"),
+                      F.when(prev != 0, (F.col("revenue") - prev).cast("double") / prev.cast("double"))
+                      .alias("pct_change"))
+
+
 # ---------------------------------------------------------------- CSV export
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -404,3 +420,14 @@ SELECT customer_id, invoice_no, invoice_at, invoice_total,
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(20,2)) AS running_total
 FROM i
 """
+
+MONTHLY_REVENUE_GROWTH_SQL = f"""
+WITH l AS ({_DUCK_LINES}),
+m AS (SELECT date_trunc('month', d)::DATE AS month, CAST(sum(amount) AS DECIMAL(18,2)) AS revenue,
+             count(DISTINCT invoice_no) AS invoices FROM l WHERE d IS NOT NULL GROUP BY 1)
+SELECT month, revenue, invoices, lag(revenue) OVER (ORDER BY month) AS prev_revenue,
+       CAST(revenue - lag(revenue) OVER (ORDER BY month) AS DECIMAL(19,2)) AS change,
+       CASE WHEN lag(revenue) OVER (ORDER BY month) <> 0 THEN CAST(revenue - lag(revenue) OVER (ORDER BY month) AS DOUBLE)
+            / CAST(lag(revenue) OVER (ORDER BY month) AS DOUBLE) END AS pct_change
+FROM m
+"""
