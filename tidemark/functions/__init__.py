@@ -1 +1 @@
-"""Column expressions shared by the jobs: parsing, money, coordinates, tokens, tails."""
+"""Column expressions shared by the jobs: parsing, money, coordinates, arrays, tokens, tails, custom functions."""

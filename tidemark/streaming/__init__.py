@@ -1,0 +1 @@
+"""Incremental jobs: streams with checkpoints and batch upserts that survive restarts."""
