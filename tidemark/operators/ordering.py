@@ -137,6 +137,12 @@ def row_index(df: DataFrame, order_by: Sequence[SortSpec], partition_by: Sequenc
         with_bucket = df.withColumn(bucket, F.lit(0))
     local = F.row_number().over(Window.partitionBy(bucket, *part).orderBy(*sort_columns(order))) - 1
     numbered = with_bucket.withColumn("__local", local)
+    if buckets == 1 and not part:
+        # One bucket of at most ROWS_PER_BUCKET rows: positions need no offsets.
+        out = numbered.withColumn(name, F.col("__local").cast("long"))
+        if size_col:
+            out = out.withColumn(size_col, F.lit(total).cast("long"))
+        return out.drop(bucket, "__local")
 
     counts = with_bucket.groupBy(*part, bucket).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*part).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
@@ -237,6 +243,9 @@ def running_totals(df: DataFrame, order_by: Sequence[SortSpec], cols: Sequence[s
     inside = Window.partitionBy(bucket, *part).orderBy(*sort_columns(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = with_bucket.withColumns({f"__l_{c}": F.sum(c).over(inside) for c in cols})
+    if buckets == 1 and not part:
+        # One bucket of at most ROWS_PER_BUCKET rows: the running sums need no offsets.
+        return local.withColumnsRenamed({f"__l_{c}": f"{c}{suffix}" for c in cols}).drop(bucket)
     sums = with_bucket.groupBy(*part, bucket).agg(*[F.sum(c).alias(f"__s_{c}") for c in cols])
     earlier = Window.partitionBy(*part).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*part, bucket, *[F.coalesce(F.sum(f"__s_{c}").over(earlier), F.lit(0)).alias(f"__o_{c}")
