@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,6 +129,10 @@ def _runs(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return rows[first], starts[first], starts[np.append(first[1:], len(rows)) - 1] if len(first) else starts
 
 
+def _sizes(rows: pa.Table) -> np.ndarray:
+    return pc.binary_length(rows["stretch"]).to_numpy().astype(np.int64)
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Consecutive rows of about ``SHARD_BYTES``, never parting rows of one key."""
     held = None
@@ -135,7 +140,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
         if held["stretch"].nbytes > SHARD_BYTES:
             keys = held["key"].to_numpy()
-            sizes = np.cumsum(np.array([len(s.as_py()) for s in held["stretch"]]))
+            sizes = np.cumsum(_sizes(held))
             ends, at = np.append((keys[1:] != keys[:-1]).nonzero()[0] + 1, []).astype(int), 0
             for end in ends:
                 if sizes[end - 1] - (sizes[at - 1] if at else 0) >= SHARD_BYTES:
@@ -165,7 +170,13 @@ def _sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = [np.diff(shard[c].to_numpy()) == 0 for c in ("key", "row", "start")]
         shard = shard.filter(pa.array(np.append(True, ~np.logical_and.reduce(same))))  # repeated rows count once
         shard = shard.sort_by([(c, "ascending") for c in ("rank", "row", "start")])
+        firsts = {}
         stretches = shard["stretch"].to_pylist()
+        distinct = np.array([firsts.setdefault(s, i) == i for i, s in enumerate(stretches)])
+        copies = shard.filter(pa.array(~distinct))  # of an earlier stretch, so all of their windows are
+        start = copies["start"].to_numpy()
+        yield _output(copies["row"].to_numpy(), start, start + _sizes(copies) - LENGTH)
+        shard, stretches = shard.filter(pa.array(distinct)), list(firsts)
         rows, at, spread = shard["row"].to_numpy(), shard["start"].to_numpy(), shard["spread"].to_numpy()
         owner, start, again = repeated_windows(stretches)
         yield _output(*_runs(rows[owner[again]], (at[owner] + start)[again]))
