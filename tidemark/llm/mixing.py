@@ -78,7 +78,7 @@ def _last_rank(rows: DataFrame, room: DataFrame) -> DataFrame:
 def mixture_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """A row for each source: source, source_size, target, whole copies, fraction, and which ranks are taken.
 
-    A document is taken once more if, for any entry of ``taken``, its size is at most ``upto`` and its rank at
+    A document is taken once more if, for any entry of ``taken``, its size is from ``least`` to ``upto`` and its rank at
     most ``last``. Sizes are numbers of white-space separated words. The plan has as many rows as there are
     sources, so it is small enough for the driver and for every executor.
     """
@@ -101,19 +101,24 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int
         rows, "source string, source_size long, target double, whole int, fraction double, room long").coalesce(1)
     ranked = cut_lineage(sized.join(F.broadcast(plan), "source").where("room > 0").select(
         "source", "size", pareto_rank(F.col("row"), F.col("fraction")).alias("rank")))
-    plan = plan.withColumn("upto", F.col("room")).withColumn("taken", F.array().cast("array<struct<upto:long,last:long>>"))
+    plan = plan.withColumn("upto", F.col("room")).withColumn("taken", F.array().cast("array<struct<least:long,upto:long,last:long>>"))
     for _ in range(FILLS):
         open_rows = ranked.join(F.broadcast(plan.select("source", "upto", "taken")), "source").where(
             (F.col("size") <= F.col("upto")) & ~_is_taken()).select("source", "size", "rank")
         found = _last_rank(open_rows, plan.select("source", F.col("upto").alias("room")))
         plan = cut_lineage(plan.join(found, "source").withColumn(
-            "taken", F.array_append("taken", F.struct("upto", "last"))).withColumn("upto", F.col("upto") - F.col("used"))
+            "taken", F.array_append("taken", F.struct(F.lit(0).cast("long").alias("least"), "upto", "last"))).withColumn("upto", F.col("upto") - F.col("used"))
             .drop("last", "used"))
-    return plan
+    over = (ranked.join(F.broadcast(plan.select("source", "upto", "taken")), "source")  # one more comes nearer than none
+            .where((F.col("size") < 2 * F.col("upto")) & ~_is_taken()).groupBy("source").agg(F.min(F.struct("size", "rank")).alias("over")))
+    over = over.select("source", F.struct(F.col("over.size").alias("least"), F.col("over.size").alias("upto"),
+                                          F.col("over.rank").alias("last")).alias("over"))
+    return cut_lineage(plan.join(over, "source", "left").withColumn(
+        "taken", F.when(F.col("over").isNull(), F.col("taken")).otherwise(F.array_append("taken", F.col("over")))).drop("over"))
 
 
 def _is_taken() -> Column:
-    return F.exists("taken", lambda t: (F.col("size") <= t["upto"]) & (F.col("rank") <= t["last"]))
+    return F.exists("taken", lambda t: F.col("size").between(t["least"], t["upto"]) & (F.col("rank") <= t["last"]))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:

@@ -75,7 +75,8 @@ def ngram_counts(docs: DataFrame, good: set[int]) -> tuple[np.ndarray, np.ndarra
 def log_ratios(good: np.ndarray, everything: np.ndarray) -> np.ndarray:
     """Log of each bucket's probability in good text over that in all text, both smoothed by the whole corpus."""
     base = (everything + 1) / (everything + 1).sum()
-    share = lambda counts: (counts + 20 * base * BUCKETS) / (counts.sum() + 20 * BUCKETS)
+    weight = min(20 * BUCKETS, good.sum() + 1)
+    share = lambda counts: (counts + weight * base) / (counts.sum() + weight)
     return np.log(share(good) / share(everything))
 
 
