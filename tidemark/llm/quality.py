@@ -21,7 +21,7 @@ from tidemark.sources.tables import read_table
 BUCKETS = 1 << 14
 #: Labelled documents that the model of good text is fitted on, drawn by a hash of their id.
 MOST_LABELLED = 20_000
-#: Share of the labelled good documents whose weight the sample must reach.
+#: Share of the good documents kept from fitting whose weight is enough for the sample.
 KEEP = 0.998
 #: Kind of each byte: 0 white space, 1 letters and digits, 2 anything else.
 KIND = np.array([0 if b in b" \t\n\v\f\r" else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
@@ -121,15 +121,16 @@ def resample(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABEL
     """(doc_id, log_weight, score, selected, row) of every document.
 
     Reads ``doc_id`` and ``text``, and ``doc_id`` and ``quality`` of the labels. The size of the sample is the number of
-    documents whose weight reaches that of all but the lowest ``1 - keep`` labelled good ones. Null and empty texts have
+    documents whose weight reaches that of all but the lowest ``1 - keep`` of the labelled good ones kept from fitting. Null and empty texts have
     weight 1 (log 0). Without labelled good documents nothing is known and all are selected.
     """
     good = labels.where("quality = 1 and doc_id is not null").select(row_key("doc_id").alias("id")).distinct()
-    good = {r[0] for r in good.orderBy(F.xxhash64("id"), "id").limit(most_labelled).collect()}
-    scored = cut_lineage(log_weights(docs, log_ratios(*ngram_counts(docs, good))).withColumn("id", row_key("doc_id")))
+    good = [r[0] for r in good.orderBy(F.xxhash64("id"), "id").limit(most_labelled).collect()]
+    unseen = good[::4]  # the model is fitted on the others, so these weigh as much as any good document
+    scored = cut_lineage(log_weights(docs, log_ratios(*ngram_counts(docs, set(good) - set(unseen)))).withColumn("id", row_key("doc_id")))
     noise = -F.log(-F.log((F.pmod(F.xxhash64("row", F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)))
     scored = scored.withColumn("score", F.col("log_weight") + noise)
-    known = docs.sparkSession.createDataFrame([(i,) for i in good], "id long")
+    known = docs.sparkSession.createDataFrame([(i,) for i in unseen], "id long")
     least = scored.join(F.broadcast(known), "id").agg(F.percentile("log_weight", F.lit(1 - keep))).first()[0]
     if least is None:
         return scored.select("doc_id", "log_weight", "score", F.lit(True).alias("selected"), "row")
