@@ -1,7 +1,7 @@
 """Toxicity by weak supervision: many lexicon and pattern voters, a model of their errors, and a linear classifier.
 
 Voters are word beginnings and whole words that stand out in documents labelled as toxic. A generative model
-estimates from their votes alone how often each fires on toxic and on other texts; voters that fire together are
+estimates how often each, and the label itself, fires on toxic and on other texts; voters that fire together are
 counted as one. A linear classifier is then trained on the posterior labels, so it also weighs words that are no
 voters, and its scores are calibrated on the labelled documents.
 """
@@ -80,15 +80,17 @@ def presence(sets: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
 
 
 def label_model(votes: np.ndarray, prior: float, steps: int = 50) -> np.ndarray:
-    """Posterior probability of each text being toxic, from the votes alone.
+    """Posterior probability of each text being toxic; the last voter is its label, which can err like the others.
 
     Expectation maximisation over how often each voter fires on either kind of text. A voter's evidence is divided by
     the sum of its correlations with all voters, so that ten voters which always fire together weigh as much as one.
+    The label keeps its full weight.
     """
     spread = votes - votes.mean(axis=0)
     norm = np.sqrt((spread ** 2).sum(axis=0)) + 1e-9
     overlap = 1 / np.maximum(1, np.clip(spread.T @ spread / np.outer(norm, norm), 0, 1).sum(axis=0))
-    belief = np.clip(votes.any(axis=1).astype(float), 0.01, 0.99)
+    overlap[-1] = 1
+    belief = np.clip(votes[:, -1], 0.01, 0.99)
     for _ in range(steps):
         on = np.clip((belief @ votes + 1) / (belief.sum() + 2), 1e-4, 1 - 1e-4)
         off = np.clip(((1 - belief) @ votes + 0.01) / ((1 - belief).sum() + 2), 1e-6, 1 - 1e-4)
@@ -131,8 +133,10 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
     order = np.argsort(-worth, kind="stable")
     order = order[np.isfinite(worth[order])]
     voters = np.sort(seen[order[:VOTERS][lift[order[:VOTERS]] > 2]])
-    belief = label_model(presence(sets, voters).astype(float), y.mean()) if len(voters) else y
-    features = np.sort(seen[order[:FEATURES]])
+    belief = label_model(np.column_stack([presence(sets, voters), y]).astype(float), y.mean()) if len(voters) else y
+    features = np.sort(seen[order[:FEATURES][lift[order[:FEATURES]] > 1]])
+    if not len(features):
+        return None
     x = presence(sets, features)
     weights, bias = linear_fit(x, belief)
     (slope,), shift = linear_fit((x @ weights + bias)[:, None], y, 0.01)
