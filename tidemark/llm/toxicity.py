@@ -124,8 +124,10 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
     y = found["toxic"].to_numpy().astype(float)
     if not 0 < y.sum() < len(y):
         return None
-    sets = [np.array(x, np.int64) for x in found["terms"].to_pylist()]
-    seen, place = np.unique(np.concatenate(sets), return_inverse=True)
+    lists = found["terms"].combine_chunks()
+    every = lists.flatten().to_numpy()
+    sets = np.split(every, np.cumsum(lists.value_lengths().to_numpy())[:-1])
+    seen, place = np.unique(every, return_inverse=True)
     toxic = np.bincount(place, np.repeat(y, [len(s) for s in sets]))
     other = np.bincount(place) - toxic
     lift = np.log((toxic + 0.1) / (y.sum() + 1)) - np.log((other + 0.1) / (len(y) - y.sum() + 1))
