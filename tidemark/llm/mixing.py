@@ -56,65 +56,73 @@ def pareto_rank(key: Column, inclusion: Column) -> Column:
     return F.floor(odds / (1 + odds) * ((1 << RANK_BITS) - 1))
 
 
-def _last_rank(rows: DataFrame, room: DataFrame) -> DataFrame:
-    """(source, last, used): the highest rank up to which a source's rows fit into its ``room``."""
-    at = room.select("source", "room", F.lit(0).cast("long").alias("slice"), F.lit(0).cast("long").alias("used"))
+def _last_ranks(rows: DataFrame, plan: list[dict]) -> dict[str, tuple[int, int]]:
+    """(highest rank up to which a source's open rows fit into its ``room``, their size) of each source with such rows."""
+    found, at = {}, {p["source"]: (0, 0) for p in plan if p["room"] > 0}
     for done in range(SLICE_BITS, RANK_BITS + 1, SLICE_BITS):
-        sums = (rows.withColumn("slice", F.shiftright("rank", RANK_BITS - done))
-                .join(F.broadcast(at.withColumnRenamed("slice", "within")), "source")
-                .where(F.shiftright("slice", SLICE_BITS) == F.col("within"))
-                .groupBy("source", "room", "used", "within", "slice").agg(F.sum("size").alias("size")))
-        upto = sums.withColumn("upto", F.col("used") + F.sum("size").over(
-            Window.partitionBy("source").orderBy("slice")))
+        if not at:
+            break
+        slices = rows.sparkSession.createDataFrame([(s, *a) for s, a in at.items()], "source string, within long, used long")
+        sums = (_open_rows(rows, plan).withColumn("slice", F.shiftright("rank", RANK_BITS - done))
+                .join(F.broadcast(slices), "source").where(F.shiftright("slice", SLICE_BITS) == F.col("within"))
+                .groupBy("source", "room", "used", "slice").agg(F.sum("size").alias("size")))
+        upto = sums.withColumn("upto", F.col("used") + F.sum("size").over(Window.partitionBy("source").orderBy("slice")))
         fits = F.col("upto") <= F.col("room")
-        full = upto.groupBy("source").agg(F.max(F.when(fits, F.col("upto"))).alias("sum"),
-                                          F.min(F.when(~fits, F.col("slice"))).alias("next"))
-        at = cut_lineage(at.join(full, "source", "left").select(
-            "source", "room", F.coalesce("next", F.shiftleft(F.col("slice") + 1, SLICE_BITS) - 1).alias("slice"),
-            F.coalesce("sum", "used").alias("used")))
-    return at.select("source", (F.col("slice") - 1).alias("last"), "used")
+        full = upto.groupBy("source", "used").agg(F.max(F.when(fits, F.col("upto"))).alias("sum"),
+                                                  F.min(F.when(~fits, F.col("slice"))).alias("next"))
+        at = {}
+        for r in full.collect():
+            used = r.used if r.sum is None else r.sum
+            if r.next is None:  # all of them fit
+                found[r.source] = ((1 << RANK_BITS) - 1, used)
+            else:
+                at[r.source] = (r.next, used)
+    return found | {s: (place - 1, used) for s, (place, used) in at.items()}
+
+
+def _plan_rows(spark: SparkSession, plan: list[dict]) -> DataFrame:
+    return spark.createDataFrame([tuple(p.values()) for p in plan], _PLAN).coalesce(1)
+
+
+def _open_rows(rows: DataFrame, plan: list[dict]) -> DataFrame:
+    """(source, room, size, rank) of the rows that a plan does not take yet but whose size is within the room left."""
+    return (rows.join(F.broadcast(_plan_rows(rows.sparkSession, [p for p in plan if p["room"] > 0])), "source")
+            .withColumn("rank", pareto_rank(F.col("row"), F.col("fraction")))
+            .where((F.col("size") > 0) & (F.col("size") <= F.col("room")) & ~_is_taken()).select("source", "room", "size", "rank"))
+
+
+_PLAN = ("source string, source_size long, target double, whole int, fraction double, room long, "
+         "taken array<struct<least:long,upto:long,last:long>>")
 
 
 def mixture_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """A row for each source: source, source_size, target, whole copies, fraction, and which ranks are taken.
+    """A row for each source: source, source_size, target, whole copies, fraction, room left, and which ranks are taken.
 
     A document is taken once more if, for any entry of ``taken``, its size is from ``least`` to ``upto`` and its rank at
     most ``last``. Sizes are numbers of white-space separated words. The plan has as many rows as there are
     sources, so it is small enough for the driver and for every executor.
     """
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # a missing source is one of its own
-    sized = cut_lineage(docs.select(name.alias("source"), piece_count("text").alias("size"),
-                                    row_key("doc_id", "text").alias("row")).where("size > 0"))
-    sizes = sorted((r for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()),
-                   key=lambda r: (not r[0], r[0]))
-    empty = sorted({r[0] for r in docs.select(name).distinct().collect()} - {r[0] for r in sizes}, key=lambda s: (not s, s))
-    names = sorted([r[0] for r in sizes] + empty, key=lambda s: (not s, s))
-    total = dict(map(tuple, sizes))
-    targets = target_sizes([total.get(s, 0) for s in names], weights, most)
-    rows = []
-    for source, target in zip(names, targets):
-        size = total.get(source, 0)
+    sized = cut_lineage(docs.select(name.alias("source"), piece_count("text").alias("size"), row_key("doc_id", "text").alias("row")))
+    sizes = sorted((tuple(r) for r in sized.groupBy("source").agg(F.sum("size")).collect()), key=lambda r: (not r[0], r[0]))
+    plan = []
+    for (source, size), target in zip(sizes, target_sizes([n for _, n in sizes], weights, most)):
         whole = int(target / size + 1e-9) if size else 0
-        rows.append((source, size, target, whole, max(0.0, target / size - whole) if size else 0.0,
-                     max(0, round(target - whole * size))))
-    plan = docs.sparkSession.createDataFrame(
-        rows, "source string, source_size long, target double, whole int, fraction double, room long").coalesce(1)
-    ranked = cut_lineage(sized.join(F.broadcast(plan), "source").where("room > 0").select(
-        "source", "size", pareto_rank(F.col("row"), F.col("fraction")).alias("rank")))
-    plan = plan.withColumn("upto", F.col("room")).withColumn("taken", F.array().cast("array<struct<least:long,upto:long,last:long>>"))
+        plan.append({"source": source, "source_size": size, "target": target, "whole": whole,
+                     "fraction": max(0.0, target / size - whole) if size else 0.0,
+                     "room": max(0, round(target - whole * size)), "taken": []})
     for _ in range(FILLS):
-        open_rows = ranked.join(F.broadcast(plan.select("source", "upto", "taken")), "source").where(
-            (F.col("size") <= F.col("upto")) & ~_is_taken()).select("source", "size", "rank")
-        found = _last_rank(open_rows, plan.select("source", F.col("upto").alias("room")))
-        plan = cut_lineage(plan.join(found, "source").withColumn(
-            "taken", F.array_append("taken", F.struct(F.lit(0).cast("long").alias("least"), "upto", "last"))).withColumn("upto", F.col("upto") - F.col("used"))
-            .drop("last", "used"))
-    over = (ranked.join(F.broadcast(plan.select("source", "upto", "taken")), "source")  # one more comes nearer than none
-            .where((F.col("size") < 2 * F.col("upto")) & ~_is_taken()).groupBy("source").agg(F.min(F.struct("size", "rank")).alias("over")))
-    over = over.select("source", F.struct(F.col("over.size").alias("least"), F.col("over.size").alias("upto"),
-                                          F.col("over.rank").alias("last")).alias("over"))
-    return cut_lineage(plan.join(over, "source", "left").withColumn(
-        "taken", F.when(F.col("over").isNull(), F.col("taken")).otherwise(F.array_append("taken", F.col("over")))).drop("over"))
+        found = _last_ranks(sized, plan)
+        for p in plan:
+            last, used = found.get(p["source"], (-1, 0))
+            p["taken"], p["room"] = [*p["taken"], (0, p["room"], last)], p["room"] - used
+    doubled = [p | {"room": 2 * p["room"] - 1} for p in plan]  # one more comes nearer than none
+    over = dict(map(tuple, _open_rows(sized, doubled).groupBy("source").agg(F.min(F.struct("size", "rank"))).collect()))
+    for p in plan:
+        if p["source"] in over:
+            size, rank = over[p["source"]]
+            p["taken"] = [*p["taken"], (size, size, rank)]
+    return _plan_rows(docs.sparkSession, plan)
 
 
 def _is_taken() -> Column:
