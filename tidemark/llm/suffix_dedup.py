@@ -10,6 +10,7 @@ several shards, whose first windows are then merged by binary search.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import SubstringHash, blocks, row_key, sliding_min
-from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
 LENGTH = 100
@@ -190,7 +190,14 @@ def _sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that are first in their shard but not in the corpus."""
+    """All runs found in shards, which have no key and come first, then windows first in their shard but not in the corpus."""
+    batches = iter(batches)
+    for batch in batches:
+        done = batch["key"].null_count
+        yield batch.slice(0, done)
+        if done < batch.num_rows:
+            batches = chain([batch.slice(done)], batches)
+            break
     for shard in _shards(batches):
         shard = shard.sort_by([(c, "ascending") for c in ("rank", "row", "first")])
         windows = np.array(shard["stretch"].to_pylist(), f"S{LENGTH}")
@@ -201,9 +208,9 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(row, first, last): runs of windows, by their start, that occur earlier; ``docs`` has rank, row and text.
+    """(row, first, last): runs of windows, by their start, that occur earlier; ``docs`` has doc_id, text and row.
 
-    Documents are in order of ``rank``, then ``row``.
+    Documents are in order of ``doc_id``, a missing one first, then ``row``.
     """
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,12 +245,12 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     shared = marked.groupBy("anchor").count().where("count > 1").select(
         "anchor", F.ceil(F.col("count") / STRIPE).alias("stripes"))
     shared = marked.join(shared, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "stripes")).alias("shared"))
-    order = ["key", "rank", "row"]
-    found = docs.join(shared, "row").select("rank", "row", "text", "shared").mapInArrow(
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("rank")
+    found = docs.join(shared, "row").select(rank, "row", "text", "shared").mapInArrow(
         stretches, "key long, rank long, row long, start long, spread boolean, stretch binary")
-    found = cut_lineage(found.repartition("key").sortWithinPartitions(*order, "start").mapInArrow(_sort_shards, _FOUND))
-    merged = found.where("key is not null").repartition("key").sortWithinPartitions(*order, "first").mapInArrow(_merge_shards, _FOUND)
-    return found.where("key is null").unionByName(merged).select("row", "first", "last")
+    found = found.repartition("key").sortWithinPartitions("key", "rank", "row", "start").mapInArrow(_sort_shards, _FOUND)
+    return (found.repartition(F.coalesce("key", F.xxhash64("row", "first")))
+            .sortWithinPartitions("key", "rank", "row", "first").mapInArrow(_merge_shards, _FOUND).select("row", "first", "last"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -253,9 +260,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     smaller id or earlier in the same one. Null counts as empty, and a missing id as the smallest. Repeated rows
     are one document and all get its result; texts that share an id are ordered by a hash. Shorter texts stay whole.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("rank"),
-                        row_key("doc_id", "text").alias("row"), "text")
-    runs = repeated_runs(texts.select("rank", "row", "text")).groupBy("row").agg(
+    texts = docs.select("doc_id", "text", row_key("doc_id", "text").alias("row"))  # both joins share one shuffle of it
+    runs = repeated_runs(texts).groupBy("row").agg(
         F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
