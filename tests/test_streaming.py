@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import read_table
 from tidemark.streaming import retail as streaming
 from tests.oracle import assert_same
 
@@ -42,3 +43,12 @@ def test_daily_revenue_stream_equals_batch(spark, small):
     assert_same(got, small, streaming.STREAM_DAILY_REVENUE_SQL)
     again = streaming.stream_daily_revenue(spark, scratch)
     assert_same(again, small, streaming.STREAM_DAILY_REVENUE_SQL)
+
+
+def test_upsert_keeps_lines_without_arrival_time(spark, small, tmp_path):
+    lines = read_table(spark, small, "retail_lines").withColumn(
+        "received_at", F.when(F.xxhash64("invoice_no") % 5 != 0, F.col("received_at")))
+    lines.write.parquet(f"{tmp_path}/retail_lines.parquet")
+    totals = streaming.invoice_totals_upsert(spark, str(tmp_path), batches=2).select("invoice_no", "lines", "total")
+    want = streaming.invoice_totals(lines.distinct()).select("invoice_no", "lines", "total")
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want.collect()))

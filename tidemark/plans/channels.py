@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import tails
 from tidemark.functions.parsing import US_DATE, parse_date
+from tidemark.functions.text import strip
 from tidemark.operators import linear
 from tidemark.plans.common import small_table
 from tidemark.sources.tables import read_table
@@ -93,7 +94,7 @@ def newsletter_channel_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_email(c: str = "email") -> Column:
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(strip(F.col(c)))
 
 
 def subscriber_status(spark: SparkSession, base: str) -> DataFrame:

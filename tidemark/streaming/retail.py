@@ -142,13 +142,15 @@ def invoice_totals_upsert(spark: SparkSession, base: str, batches: int = 6) -> D
 
     Batches are ranges of received_at (all lines of one arrival time fall in one batch). After
     each merge the version and last merged received_at are recorded, so a restarted job
-    resumes after it; a replayed batch adds no new distinct lines and changes nothing.
+    resumes after it; a replayed batch adds no new distinct lines and changes nothing. Lines without an
+    arrival time are part of the first batch of every run.
     """
     path = table_path(base, "retail_lines")
     store = state_dir(spark, "upserts", "invoice_totals", _key(path))
     lines = spark.read.schema(RETAIL_LINES_SCHEMA).parquet(path)
     version, last = _progress(spark, store)
-    pending = lines if last is None else lines.filter(F.col("received_at") > F.lit(last).cast("timestamp_ntz"))
+    pending = lines if last is None else lines.filter(
+        (F.col("received_at") > F.lit(last).cast("timestamp_ntz")) | F.col("received_at").isNull())
     arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
     qs = pending.select(arrival.alias("t")).approxQuantile(
         "t", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
@@ -161,12 +163,14 @@ def invoice_totals_upsert(spark: SparkSession, base: str, batches: int = 6) -> D
             cond = cond & (t > F.lit(lo))
         if hi is not None:
             cond = cond & (t <= F.lit(hi))
+        if lo is None:
+            cond = cond | t.isNull()
         batch = pending.filter(cond)
-        top = batch.agg(F.max("received_at")).first()[0]
-        if top is None:
+        if batch.isEmpty():
             continue
+        last = batch.agg(F.max("received_at")).first()[0] or last or "1970-01-01"
         version = merge_batch(store, version, batch)
-        _record(spark, store, version, top)
+        _record(spark, store, version, last)
     if version == 0:
         return invoice_totals(lines.limit(0))
     return spark.read.parquet(os.path.join(store, "invoices", f"v={version}")).select(
