@@ -70,6 +70,12 @@ def test_near_duplicate_groups(docs, texts, none):
     assert simhash.near_duplicate_groups(none).count() == 0
 
 
+def test_groups_without_an_id_of_their_own_are_kept_apart(spark):
+    texts = ["one two three four five", "six seven eight nine ten", "red green blue black white", "north south east west up"]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in zip([None, None, 5, 5], texts)] * 2, SCHEMA)
+    assert sorted(r.text for r in simhash.keep_one_per_group(docs).collect()) == sorted(texts)
+
+
 def test_every_close_pair_shares_a_mask():
     rng = random.Random(1)
     for n in (10, 10**6, 10**9):

@@ -149,6 +149,16 @@ def _as_links(links: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
 
+def _groups(docs: DataFrame, words: int, radius: int) -> DataFrame:
+    """(doc_id, row, bits, component, component_id) of every document; ``component`` is a fingerprint that names the group."""
+    marked = cut_lineage(fingerprints(docs, words))
+    firsts = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
+    groups = components(near_links(firsts.select("bits"), radius)).withColumnRenamed("node", "bits")
+    named = firsts.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    return marked.join(named.join(least, "component").select("bits", "component", "component_id"), "bits")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """(doc_id, fingerprint, component_id, row) of every document; reads ``doc_id`` and ``text``.
 
@@ -156,22 +166,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: i
     where no document of the group has an id). ``row`` keys a row's content. Repeated rows give repeated
     rows; an empty table gives an empty result.
     """
-    marked = cut_lineage(fingerprints(docs, words))
-    firsts = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    groups = components(near_links(firsts.select("bits"), radius)).withColumnRenamed("node", "bits")
-    named = firsts.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = named.join(least, "component").select("bits", "component_id")
-    return marked.join(named, "bits").select(
+    return _groups(docs, words, radius).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id", "row")
 
 
 def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs``, one for each group of near-duplicates: that of the smallest ``doc_id``."""
-    found = near_duplicate_groups(docs, words, radius)
-    first = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy("fingerprint", "component_id").agg(F.min("row").alias("row"))
-             .groupBy("component_id").agg(F.min("row").alias("_row")).select("_row").distinct())
+    """The rows of ``docs``, one for each group of near-duplicates: that of the smallest ``doc_id``.
+
+    Groups are told apart by their fingerprints, as several can have the same smallest ``doc_id``, or none.
+    """
+    first = (_groups(docs, words, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy("component").agg(F.min("row").alias("_row")).select("_row"))
     rows = docs.select(row_key("doc_id", "text").alias("_row"), F.struct("*").alias("_doc"))
     return rows.join(first, "_row").dropDuplicates(["_row"]).select("_doc.*")
 
