@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tidemark.llm import (decontamination, fingerprints, licenses, mixing, quality, secret_scan, simhash, suffix_dedup,
                           token_counts, toxicity)
@@ -224,3 +225,12 @@ def test_quality_and_toxicity_on_held_out_rows(spark, none):
     assert np.mean([(scores[i] >= 0.3) == bool(t) for i, _, t in labels if i in held]) >= 0.95
     assert quality.resample(none, known).count() == 0 and quality.resample(docs, known.limit(0)).where("selected").count() == 602
     assert toxicity.score(none, toxicity.train(none, known)).count() == 0
+
+
+def test_every_good_document_counts(spark):
+    """Texts of a second language are as good as others, whatever the hashes of their ids."""
+    late = F.xxhash64(F.xxhash64(F.col("id").cast("string"))) > int(0.7 * 2 ** 63)
+    word = lambda k: F.concat(F.when(late, "zu").otherwise("la"), F.pmod(F.xxhash64("id", F.lit(k)), F.lit(50)).cast("string"))
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *map(word, range(10))).alias("text"), late.alias("late"))
+    found = quality.resample(docs, docs.select("doc_id", F.lit(1).alias("quality"))).join(docs, "doc_id").where("late")
+    assert found.agg(F.avg(F.col("selected").cast("int"))).first()[0] > 0.9

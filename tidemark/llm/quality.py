@@ -7,6 +7,7 @@ log weight and Gumbel noise, which draws without replacement in proportion to th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,8 @@ from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
 BUCKETS = 1 << 14
-#: Labelled documents that the model of good text is fitted on, drawn by a hash of their id.
-MOST_LABELLED = 20_000
+#: One in so many of the labelled good documents is kept from fitting, by a hash of its id, to set the size of the sample.
+HELD_BACK = 4
 #: Share of the good documents kept from fitting whose weight is enough for the sample.
 KEEP = 0.998
 #: Kind of each byte: 0 white space, 1 letters and digits, 2 anything else.
@@ -49,14 +50,12 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.concatenate([owner, owner[1:][together]]), (mix(found) >> np.uint64(50)).astype(np.int64)
 
 
-def ngram_counts(docs: DataFrame, good: set[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of each bucket in the documents named by ``good``, and in all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.array(sorted(good), np.int64))
-
+def ngram_counts(docs: DataFrame, good: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of each bucket in the documents whose key is an ``id`` of ``good``, and in all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
-            chosen = np.isin(batch["row"].to_numpy(), shared.value)
+            chosen = batch["chosen"].to_numpy(zero_copy_only=False)
             for first, last, data, offsets in blocks(batch["text"]):
                 if len(data):
                     owner, bucket = ngram_buckets(data, offsets)
@@ -65,7 +64,11 @@ def ngram_counts(docs: DataFrame, good: set[int]) -> tuple[np.ndarray, np.ndarra
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts[0]), pa.array(counts[1])],
                                          ["bucket", "good", "everything"])
 
-    rows = docs.select(row_key("doc_id").alias("row"), "text").mapInArrow(run, "bucket long, good long, everything long")
+    # Documents without an id match no label; the key of their text spreads them over the tasks of the join.
+    key = F.when(F.col("doc_id").isNull(), row_key("doc_id", "text")).otherwise(row_key("doc_id"))
+    marked = docs.select(key.alias("id"), "text").join(good.select("id", F.lit(True).alias("chosen")), "id", "left")
+    rows = marked.select(F.coalesce("chosen", F.lit(False)).alias("chosen"), "text").mapInArrow(
+        run, "bucket long, good long, everything long")
     counts = np.zeros((2, BUCKETS))
     for r in rows.groupBy("bucket").agg(F.sum("good"), F.sum("everything")).collect():
         counts[:, r[0]] = r[1:]
@@ -117,23 +120,26 @@ def largest(rows: DataFrame, name: str, k: int) -> float:
     return low
 
 
-def resample(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED, keep: float = KEEP) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, keep: float = KEEP) -> DataFrame:
     """(doc_id, log_weight, score, selected, row) of every document.
 
     Reads ``doc_id`` and ``text``, and ``doc_id`` and ``quality`` of the labels. The size of the sample is the number of
-    documents whose weight reaches that of all but the lowest ``1 - keep`` of the labelled good ones kept from fitting. Null and empty texts have
-    weight 1 (log 0). Without labelled good documents nothing is known and all are selected.
+    documents whose weight reaches that of all but the lowest ``1 - keep`` of the labelled good ones kept from fitting (of
+    all labelled good ones, where these are so few that none was kept). Null and empty texts have weight 1 (log 0). Without
+    labelled good documents nothing is known and all are selected.
     """
-    good = labels.where("quality = 1 and doc_id is not null").select(row_key("doc_id").alias("id")).distinct()
-    good = [r[0] for r in good.orderBy(F.xxhash64("id"), "id").limit(most_labelled).collect()]
-    unseen = good[::4]  # the model is fitted on the others, so these weigh as much as any good document
-    scored = cut_lineage(log_weights(docs, log_ratios(*ngram_counts(docs, set(good) - set(unseen)))).withColumn("id", row_key("doc_id")))
+    good = cut_lineage(labels.where("quality = 1 and doc_id is not null").select(row_key("doc_id").alias("id")).distinct()
+                       .withColumn("unseen", F.pmod(F.xxhash64("id"), F.lit(HELD_BACK)) == 0))
+    ratios = log_ratios(*ngram_counts(docs, good.where("not unseen")))
+    scored = cut_lineage(log_weights(docs, ratios).withColumn("id", row_key("doc_id")))
     noise = -F.log(-F.log((F.pmod(F.xxhash64("row", F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)))
     scored = scored.withColumn("score", F.col("log_weight") + noise)
-    known = docs.sparkSession.createDataFrame([(i,) for i in unseen], "id long")
-    least = scored.join(F.broadcast(known), "id").agg(F.percentile("log_weight", F.lit(1 - keep))).first()[0]
-    if least is None:
+    known = scored.join(good, "id").select("log_weight", "unseen")
+    counts = {r[0]: r[1] for r in known.groupBy("unseen").count().collect()}
+    if not counts:
         return scored.select("doc_id", "log_weight", "score", F.lit(True).alias("selected"), "row")
+    known = known.where("unseen") if True in counts else known
+    least = largest(known, "log_weight", math.ceil(keep * counts.get(True, counts.get(False))))
     k = scored.where(F.col("log_weight") >= least).count()
     return scored.select("doc_id", "log_weight", "score", (F.col("score") >= largest(scored, "score", k)).alias("selected"), "row")
 
