@@ -184,6 +184,15 @@ def test_network_tells_keys_from_words():
     assert likely[:50].mean() >= 0.8 and likely[50:].mean() <= 0.1
 
 
+def test_network_learns_from_rare_findings(spark):
+    rng = random.Random(6)
+    # Made-up credentials among far more other runs.
+    texts = ["password = " + "".join(rng.choices("abcdefXYZ0123456789", k=30)) for _ in range(60)]
+    texts += [" ".join("".join(rng.choices("aeinrst", k=24)) for _ in range(100)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
+    assert secret_scan.train(secret_scan.scan(docs), 2000) is not None
+
+
 def test_fingerprints(spark, docs):
     pairs = docs.selectExpr("doc_id", "text", "text as same", "concat(text, ' and more') as longer")
     rows = fingerprints.compare_fingerprints(pairs, "text", {"same": "same", "longer": "longer"}).collect()
