@@ -163,6 +163,16 @@ def test_license_statements(spark, none):
     assert licenses.license_statements(none).count() == 0
 
 
+def test_license_statements_over_several_lines(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    apart = f"all {'of these ' * 40} rights {'of those ' * 40} reserved"
+    texts = [f"{'some words ' * n}\n{t}" for n in range(0, 25, 3) for t in (mit, bsd, apart)]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.labels for r in licenses.license_statements(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == ["mit", "bsd", ""] * (len(texts) // 3)
+
+
 def test_secrets(spark, none):
     # Made-up credentials.
     text = 'é Token = "abcdefghijkl" AKIAABCDEFGHIJKLMN0 password: short 0123456789abcdef'

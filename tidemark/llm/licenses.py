@@ -1,5 +1,6 @@
 """License statements in documents: fixed phrases, and text blocks that contain most words of a template.
 
+Blocks are overlapping stretches of words over the whole text, so a statement may run over several lines.
 The second part is an exact set-similarity join. Words are ordered from rare to frequent over the whole corpus. A
 block that holds the needed share of a template's words has at least one of them among the rarest few of both, so
 only blocks that meet a template there are compared, and the places of the shared word and the number of words
@@ -13,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import PARTING, lowered, words
+from tidemark.llm.words import words
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
@@ -36,6 +37,9 @@ TEMPLATES = {
     "all rights reserved": "all-rights-reserved",
 }
 CONTAINMENT = 0.9
+#: Words of a block, and from the start of one to the next. Any ``BLOCK_WORDS - BLOCK_STEP`` words in a row, more than any
+#: template has, stand together in one block.
+BLOCK_WORDS, BLOCK_STEP = 40, 20
 
 
 def phrase_places(phrase: str) -> Column:
@@ -51,6 +55,25 @@ def labelled(phrase: str, label: str) -> Column:
     return F.transform(phrase_places(phrase), lambda i: F.struct(i.alias("place"), F.lit(label).alias("label")))
 
 
+def needed(template: str, containment: float = CONTAINMENT) -> int:
+    """How many of a template's different words make a match."""
+    return math.ceil(containment * len(set(template.split())) - 1e-9)
+
+
+def template_blocks() -> Column:
+    """The distinct template words of each block of the column ``words`` that can match a template.
+
+    A match misses too few words to miss all of the longest ones, so blocks without any of these are left out.
+    """
+    vocabulary = F.array(*map(F.lit, sorted({w for t in TEMPLATES for w in t.split()})))
+    longest = {w for t in TEMPLATES for w in sorted(set(t.split()), key=lambda w: (-len(w), w))[:len(set(t.split())) - needed(t) + 1]}
+    marks = F.array(*map(F.lit, sorted(longest)))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (BLOCK_WORDS - BLOCK_STEP), F.lit(1)), F.lit(BLOCK_STEP))
+    found = F.filter(F.transform(starts, lambda i: F.array_intersect(vocabulary, F.slice("words", i, BLOCK_WORDS))),
+                     lambda tokens: F.arrays_overlap(tokens, marks) & (F.size(tokens) >= min(map(needed, TEMPLATES))))
+    return F.when(F.arrays_overlap("words", marks), found).otherwise(F.array().cast("array<array<string>>"))
+
+
 def _all(conditions: list[Column]) -> Column:
     found = conditions[0]
     for c in conditions[1:]:
@@ -68,7 +91,7 @@ def template_matches(blocks: DataFrame, templates: dict[str, str] = TEMPLATES, c
     rows = []
     for text, label in templates.items():
         own = sorted(set(text.split()), key=order.index)
-        need = math.ceil(containment * len(own) - 1e-9)
+        need = needed(text, containment)
         rows += [(token, place, own, need, label) for place, token in enumerate(own[:len(own) - need + 1])]
     prefixes = blocks.sparkSession.createDataFrame(
         rows, "token string, template_place int, template array<string>, need int, label string")
@@ -86,18 +109,15 @@ def license_statements(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, n_base (places of ``PHRASES``), first_word and last_word (the first and last of these places;
     null without any), base_labels, labels (those of similar blocks too; both distinct, sorted and joined by commas) and
-    score (the largest share of a template's words in one line; 1 with a phrase). Null counts as empty; repeated rows
+    score (the largest share of a template's words in one block; 1 with a phrase). Null counts as empty; repeated rows
     give repeated rows; an empty table gives an empty result.
     """
-    vocabulary = F.array(*map(F.lit, sorted({w for t in TEMPLATES for w in t.split()})))
-    least = min(math.ceil(CONTAINMENT * len(set(t.split())) - 1e-9) for t in TEMPLATES)
-    lines = F.filter(F.transform(F.split(lowered("text"), "\n"), lambda line: F.array_intersect(
-        vocabulary, F.split(line, PARTING))), lambda tokens: F.size(tokens) >= least)
     places = F.concat(*(labelled(phrase, label) for phrase, label in PHRASES.items()))
-    found = cut_lineage(docs.select("doc_id", words("text").alias("words"), lines.alias("lines")).select(
+    found = cut_lineage(docs.select("doc_id", words("text").alias("words")).select(
         F.monotonically_increasing_id().alias("id"), "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.when(F.size("words") > 0, places).otherwise(F.array().cast("array<struct<place:int,label:string>>")).alias("places"), "lines"))
-    similar = template_matches(found.select("id", F.explode("lines").alias("tokens"))).groupBy("id").agg(
+        F.when(F.size("words") > 0, places).otherwise(F.array().cast("array<struct<place:int,label:string>>")).alias("places"),
+        template_blocks().alias("blocks")))
+    similar = template_matches(found.select("id", F.explode("blocks").alias("tokens"))).groupBy("id").agg(
         F.collect_set("label").alias("similar"), F.max("score").alias("score"))
     base, none = F.array_distinct("places.label"), F.array().cast("array<string>")
     return found.join(similar, "id", "left").select(
