@@ -203,6 +203,21 @@ def test_network_learns_from_rare_findings(spark):
     assert secret_scan.train(secret_scan.scan(docs), 2000) is not None
 
 
+def test_network_reads_whole_runs(spark, monkeypatch):
+    rng = random.Random(8)
+    # Made-up credentials.
+    key = lambda: "".join(rng.choices("abcdefXYZ0123456789", k=30))
+    word = lambda n=30: "".join(rng.choices("aeinrst", k=n))
+    window = lambda s: (" " * secret_scan.BEFORE + s.ljust(secret_scan.AFTER)).encode()
+    known = np.arange(600) % 2 == 0
+    net = secret_scan.fit([window(key() if k else word()) for k in known], known)
+    monkeypatch.setattr(secret_scan, "train", lambda scanned: net)
+    rows = [(i, word(n) + (key() if i < 20 else word()) + word(m), "s", "x") for i, (n, m) in enumerate([(60, 0), (100, 70)] * 20)]
+    found = {r.doc_id: r.spans for r in secret_scan.find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert np.mean(["network:0:" in found[i] for i in range(20)]) >= 0.8
+    assert np.mean([found[i] == "" for i in range(20, 40)]) >= 0.8
+
+
 def test_fingerprints(spark, docs):
     pairs = docs.selectExpr("doc_id", "text", "text as same", "concat(text, ' and more') as longer")
     rows = fingerprints.compare_fingerprints(pairs, "text", {"same": "same", "longer": "longer"}).collect()
