@@ -228,6 +228,30 @@ def test_fingerprints(spark, docs):
     assert set(fingerprints.syncmers(data)[1]) <= set(fingerprints.syncmers(shifted)[1])
 
 
+def test_likeness_follows_order_and_sees_short_passages(spark):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    parts, passage = [prose(30) for _ in range(20)], prose(40)
+    pairs = [(" ".join(parts), " ".join(parts[::-1])), (prose(20_000) + passage + prose(20_000), prose(20_000) + passage + prose(20_000)),
+             (prose(9000), prose(9000)), (" ".join(parts), " ".join([*parts[:9], "and", *parts[9:]]))]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, text string, other string")
+    turned, passage, nothing, edited = (r.near_other for r in fingerprints.compare_fingerprints(
+        rows, "text", {"other": "other"}).orderBy("i").collect())
+    assert turned < 0.1 and 0 < passage < 0.001 and nothing == 0 and edited > 0.95
+
+
+def test_common_length():
+    rng = np.random.default_rng(3)
+    for values in (2, 5, 40):
+        for _ in range(30):
+            a, b = (rng.integers(0, values, rng.integers(0, 70)) for _ in range(2))
+            best = np.zeros((len(a) + 1, len(b) + 1), int)
+            for i, x in enumerate(a):
+                for k, y in enumerate(b):
+                    best[i + 1, k + 1] = best[i, k] + 1 if x == y else max(best[i, k + 1], best[i + 1, k])
+            assert fingerprints.common_length(a, b) == best[-1, -1]
+
+
 def test_token_counts(spark, docs, texts, none):
     ranks = [f"{base64.b64encode(bytes([i])).decode()} {i}" for i in range(256)] + [f"{base64.b64encode(b'a' + bytes([10])).decode()} 256"]
     rows = token_counts.count_tokens(docs, ranks).collect()
