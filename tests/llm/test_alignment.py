@@ -54,7 +54,8 @@ def plainly(texts):
 
 def test_against_whole_texts(spark, texts, monkeypatch):
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in texts], SCHEMA).repartition(3)
-    monkeypatch.setattr(alignment, "HANDED_OVER", 200)
+    monkeypatch.setattr(alignment, "BLOCK_CHARS", 500)
+    monkeypatch.setattr(alignment, "REMEMBERED", 50)
     aligned = alignment.align(docs, read_file(FIRST), read_file(SECOND)).cache()
     plain = plainly(texts)
     want = sorted(((i, len(a), len(b), n, sum(links.values()), groups) for i, a, b, n, groups, links in plain), key=str)

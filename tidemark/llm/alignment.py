@@ -9,12 +9,14 @@ aligned one at a time and each distinct word only once per task.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,31 +27,38 @@ from tidemark.sources.tables import read_table
 
 #: Where a word starts: a blank behind anything but white space. Neither tokenizer has tokens that reach across.
 WORD_START = re.compile(r"(?<=\S)(?= )")
+#: Blanks that do not start a word.
+INNER_BLANK = re.compile(r"\s |\A ")
 #: Words of which a task remembers the alignment.
 REMEMBERED = 1 << 18
+#: Characters whose new words are aligned together.
+BLOCK_CHARS = 1 << 20
 #: A linked pair is the first id times this, plus the second.
 SECOND_IDS = 1 << 20
 #: Pairs that are sent to every task, at most; these are the ones that most documents hold.
 BROADCAST_PAIRS = 1 << 20
-#: Links that are handed over at a time.
-HANDED_OVER = 1 << 18
 
 
 class Word(NamedTuple):
-    """The alignment of a word, or of any text."""
+    """The alignment of a word: numbers of tokens and groups, linked pairs as 64-bit numbers, and the groups in writing."""
 
     first: int
     second: int
     groups: int
-    links: list[int]
+    links: bytes
     written: str
 
 
-def cuts(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
-    """How many tokens of each side end at or before each byte where tokens of both end."""
-    count_first, count_second = ({end: i for i, end in enumerate(ends, 1)} for ends in (first, second))
-    common = sorted(count_first.keys() & count_second.keys())
-    return [count_first[end] for end in common], [count_second[end] for end in common]
+def split_words(text: str) -> list[str]:
+    """The text cut before each word; the blank that starts a word, and one before the text, are left out."""
+    return [word[1:] for word in WORD_START.split(" " + text)] if INNER_BLANK.search(text) else text.split(" ")
+
+
+def cuts(first: list[int], second: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Each byte where tokens of both sides end, with the number of tokens of each side up to there."""
+    count_first, count_second = (dict(zip(ends, range(1, len(ends) + 1))) for ends in (first, second))
+    for end in sorted(count_first.keys() & count_second.keys()):
+        yield end, count_first[end], count_second[end]
 
 
 def overlaps(first: list[int], second: list[int], i: int, j: int, k: int, m: int) -> Iterator[tuple[int, int]]:
@@ -61,40 +70,66 @@ def overlaps(first: list[int], second: list[int], i: int, j: int, k: int, m: int
         k += b <= a
 
 
-class Aligner(dict):
-    """Alignments by text; a missing one is worked out and kept."""
+class Aligner:
+    """Aligns texts word by word and remembers the words."""
 
     def __init__(self, first: bytes, second: bytes):
-        super().__init__()
+        self.known: dict[str, Word | None] = {}
         self.first = ByteEncoder(first)
+        self.first_size = {i: len(token) for i, token in self.first.tokens.items()}
         self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
         piece, size = self.second.id_to_piece, self.second.get_piece_size()
         self.pieces = [bytes([int(piece(i)[3:5], 16)]) if self.second.is_byte(i) else piece(i).replace("▁", " ").encode()
                        for i in range(size)]
+        self.blank = [self.second.piece_to_id("▁")]
 
-    def __missing__(self, text: str) -> Word | None:
-        """The alignment of a text that starts with a blank; None if the second tokenizer changes the text."""
-        a, b = self.first(text), self.second.encode(text[1:]) or [self.second.piece_to_id("▁")]
+    def learn(self, words: list[str]) -> None:
+        """Align new words side by side, or each alone if the second tokenizer changes one; such a word has no alignment."""
+        ids = [found or self.blank for found in self.second.encode(words, num_threads=1)]
+        b = list(chain.from_iterable(ids))
         pieces = [self.pieces[i] for i in b]
-        found = None
-        if b"".join(pieces) == text.encode():
-            ends_a = list(accumulate(len(self.first.tokens[i]) for i in a))
-            ends_b = list(accumulate(map(len, pieces)))
-            links, written, i, k = [], [], 0, 0
-            for j, m in zip(*cuts(ends_a, ends_b)):
+        text = " " + " ".join(words)
+        if b"".join(pieces) != text.encode():
+            if len(words) == 1:
+                self.known[words[0]] = None
+            else:
+                for word in words:
+                    self.learn([word])
+            return
+        a = self.first(text)
+        ends_a, ends_b = list(accumulate(map(self.first_size.__getitem__, a))), list(accumulate(map(len, pieces)))
+        links, written, i, k, start_a, start_b, word = [], [], 0, 0, 0, 0, 0
+        word_end = len(ids[0])
+        for _, j, m in cuts(ends_a, ends_b):
+            if j - i == m - k == 1:
+                links.append(a[i] * SECOND_IDS + b[k])
+                written.append(f"{a[i]}|{b[k]}")
+            else:
                 links += [a[x] * SECOND_IDS + b[y] for x, y in overlaps(ends_a, ends_b, i, j, k, m)]
                 written.append(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}")
-                i, k = j, m
-            found = Word(len(a), len(b), len(written), links, ";".join(written))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[text] = found
-        return found
-
-    def words(self, text: str) -> list[Word]:
-        """The alignments of a text's words; none if the text is empty or its bytes are changed."""
-        found = [self[word] for word in WORD_START.split(" " + text)] if text else []
-        return [] if None in found else found
+            i, k = j, m
+            if m == word_end:
+                self.known[words[word]] = Word(j - start_a, m - start_b, len(written), array("q", links).tobytes(), ";".join(written))
+                links, written, start_a, start_b, word = [], [], j, m, word + 1
+                word_end += len(ids[word]) if word < len(ids) else 0
+
+    def align(self, texts: list[str]) -> list[list[Word]]:
+        """The alignments of each text's words; none if the text is empty or its bytes are changed."""
+        split = [split_words(text) if text else [] for text in texts]
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        new = {word for words in split for word in words if word not in self.known}
+        # Behind white space a blank starts no word, so words that end in it are aligned alone.
+        self.learn_all([word for word in new if word and not word[-1].isspace()])
+        for word in new:
+            if not word or word[-1].isspace():
+                self.learn([word])
+        found = [[self.known[word] for word in words] for words in split]
+        return [[] if None in words else words for words in found]
+
+    def learn_all(self, words: list[str]) -> None:
+        for i in range(0, len(words), 1000):
+            self.learn(words[i:i + 1000])
 
 
 def align(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
@@ -107,32 +142,29 @@ def align(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast((first, second))
 
-    def handed_over(owners: list, rows: list[tuple], pairs: list[np.ndarray], times: list[np.ndarray], kind: pa.DataType) -> pa.RecordBatch:
-        ends = np.cumsum([0, *map(len, pairs)], dtype=np.int32)
-        *numbers, groups = zip(*rows)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(owners, kind), *(pa.array(n, pa.int64()) for n in numbers), pa.array(groups, pa.string()),
-             pa.ListArray.from_arrays(ends, np.concatenate(pairs)), pa.ListArray.from_arrays(ends, np.concatenate(times))],
-            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, held, found = Aligner(*shared.value), 0, ([], [], [], [])
+        aligner = Aligner(*shared.value)
         for batch in batches:
-            kind = batch["doc_id"].type
-            for owner, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                words = aligner.words(text.as_py() or "")
-                links = np.fromiter(chain.from_iterable(w.links for w in words), np.int64)
-                pairs, times = np.unique(links, return_counts=True)
-                row = (sum(w.first for w in words), sum(w.second for w in words), sum(w.groups for w in words), len(links),
-                       ";".join([w.written for w in words]))
-                for column, value in zip(found, (owner, row, pairs, times)):
-                    column.append(value)
-                held += len(links)
-                if held >= HANDED_OVER:
-                    yield handed_over(*found, kind)
-                    held, found = 0, ([], [], [], [])
-        if found[0]:
-            yield handed_over(*found, kind)
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy())
+            first = 0
+            while first < batch.num_rows:
+                last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + BLOCK_CHARS, "right")))
+                part = batch.slice(first, last - first)
+                rows, pairs, times = [], [], []
+                for words in aligner.align(pc.fill_null(part["text"], "").to_pylist()):
+                    links = np.frombuffer(b"".join([w.links for w in words]), np.int64)
+                    distinct, n = np.unique(links, return_counts=True)
+                    pairs.append(distinct)
+                    times.append(n)
+                    rows.append((sum(w.first for w in words), sum(w.second for w in words), sum(w.groups for w in words), len(links),
+                                 ";".join([w.written for w in words])))
+                ends = np.cumsum([0, *map(len, pairs)], dtype=np.int32)
+                *numbers, groups = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], *(pa.array(n, pa.int64()) for n in numbers), pa.array(groups, pa.string()),
+                     pa.ListArray.from_arrays(ends, np.concatenate(pairs)), pa.ListArray.from_arrays(ends, np.concatenate(times))],
+                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+                first = last
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
