@@ -64,9 +64,10 @@ def ngram_counts(docs: DataFrame, good: DataFrame) -> tuple[np.ndarray, np.ndarr
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts[0]), pa.array(counts[1])],
                                          ["bucket", "good", "everything"])
 
-    # Documents without an id match no label; the key of their text spreads them over the tasks of the join.
+    # Documents without an id match no label; the key of their text spreads them over the tasks of the join, which is made the
+    # same way for few labels as for many.
     key = F.when(F.col("doc_id").isNull(), row_key("doc_id", "text")).otherwise(row_key("doc_id"))
-    marked = docs.select(key.alias("id"), "text").join(good.select("id", F.lit(True).alias("chosen")), "id", "left")
+    marked = docs.select(key.alias("id"), "text").join(good.select("id", F.lit(True).alias("chosen")).hint("merge"), "id", "left")
     rows = marked.select(F.coalesce("chosen", F.lit(False)).alias("chosen"), "text").mapInArrow(
         run, "bucket long, good long, everything long")
     counts = np.zeros((2, BUCKETS))
