@@ -1,10 +1,8 @@
-"""Images from a folder into message payloads: decode, brighten, subsample, re-encode as base64 data URLs.
+"""Images into message payloads: decode, brighten, subsample, re-encode as base64 data URLs.
 
-Files are read with Spark's ``binaryFile`` source, so many images load in parallel. The
-pixel format handled is Netpbm (P5 grey, P6 colour, 8-bit), decoded and encoded by small
-Arrow-batched pandas functions; brightness and subsampling are array expressions on the
-pixel arrays (widened to int before scaling, then clipped to 0..255). Base64 text is one
-line, as data URLs need.
+Files come from a table or from Spark's ``binaryFile`` source, so many images load in parallel. PNG and Netpbm files
+(P5 grey, P6 colour) of 8 bits are handled, each by NumPy inside an Arrow-batched function. Base64 text is one line, as
+data URLs need.
 """
 
 from __future__ import annotations
@@ -13,84 +11,65 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-PIXELS = T.StructType([T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
-                       T.StructField("channels", T.IntegerType()),
-                       T.StructField("pixels", T.ArrayType(T.IntegerType()))])
+from tidemark.sources.png import read_png, write_png
+
 _HEADER = re.compile(rb"^(P[56])\s+(?:#[^\n]*\n\s*)*(\d+)\s+(\d+)\s+(\d+)\s")
 
 
-def decode_netpbm(content: pd.Series) -> pd.DataFrame:
-    """(height, width, channels, pixels) of 8-bit P5/P6 images; NULL fields for anything else."""
-    out = {"height": [], "width": [], "channels": [], "pixels": []}
-    for raw in content:
-        m = _HEADER.match(bytes(raw)) if raw is not None else None
-        if not m or int(m.group(4)) > 255:
-            for k in out:
-                out[k].append(None)
-            continue
-        ch = 1 if m.group(1) == b"P5" else 3
-        w, h = int(m.group(2)), int(m.group(3))
-        data = np.frombuffer(bytes(raw)[m.end():m.end() + w * h * ch], dtype=np.uint8).astype(np.int32)
-        out["height"].append(h)
-        out["width"].append(w)
-        out["channels"].append(ch)
-        out["pixels"].append(data.tolist())
-    return pd.DataFrame(out)
-
-
-def encode_netpbm(height: pd.Series, width: pd.Series, channels: pd.Series, pixels: pd.Series) -> pd.Series:
-    def one(h, w, c, p):
-        if p is None:
-            return None
-        head = b"P5" if c == 1 else b"P6"
-        return head + f"\n{w} {h}\n255\n".encode() + np.asarray(p, dtype=np.uint8).tobytes()
-    return pd.Series([one(h, w, c, p) for h, w, c, p in zip(height, width, channels, pixels)])
-
-
-def brighten(pixels: Column, percent: float) -> Column:
-    """Scale every channel value by (1 + percent/100), rounding half to even, then clip to 0..255."""
-    factor = 1.0 + percent / 100.0
-    return F.transform(pixels, lambda v: F.least(F.greatest(F.bround(v * F.lit(factor)).cast("int"), F.lit(0)),
-                                                 F.lit(255)))
-
-
-def subsample(img: Column, stride: int) -> Column:
-    """Keep every ``stride``-th row and column of an image struct (all channels of a kept pixel)."""
-    h, w, c = img["height"], img["width"], img["channels"]
-    nh = F.floor((h + stride - 1) / stride).cast("int")
-    nw = F.floor((w + stride - 1) / stride).cast("int")
-    idx = F.sequence(F.lit(0), nh * nw * c - 1)
-    pick = F.transform(idx, lambda i: F.element_at(
-        img["pixels"],
-        ((F.floor(i / (nw * c)) * stride) * w * c + (F.floor(F.pmod(i, nw * c) / c) * stride) * c + F.pmod(i, c)
-         + 1).cast("int")))
-    return F.struct(nh.alias("height"), nw.alias("width"), c.alias("channels"), pick.alias("pixels"))
+def read_netpbm(content: bytes) -> np.ndarray | None:
+    """Pixels of an 8-bit P5 or P6 file as (height, width, 1 or 3); None for anything else."""
+    m = _HEADER.match(content)
+    if not m or int(m.group(4)) > 255:
+        return None
+    shape = int(m.group(3)), int(m.group(2)), 1 if m.group(1) == b"P5" else 3
+    data = np.frombuffer(content, np.uint8, offset=m.end())[:np.prod(shape)]
+    return data.reshape(shape) if len(data) == np.prod(shape) else None
+
+
+def write_netpbm(pixels: np.ndarray) -> bytes:
+    height, width, step = pixels.shape
+    return (b"P5" if step == 1 else b"P6") + f"\n{width} {height}\n255\n".encode() + pixels.tobytes()
+
+
+def adjusted(pixels: np.ndarray, percent: float, stride: int) -> np.ndarray:
+    """Every ``stride``-th row and column, with values scaled by (1 + percent/100), rounded half to even and cut to 0..255."""
+    return np.clip(np.round(pixels[::stride, ::stride] * (1 + percent / 100)), 0, 255).astype(np.uint8)
 
 
 def image_payloads_from(files: DataFrame, percent: float = 20.0, stride: int = 2, prompt: str = "Describe this image.",
                         ) -> DataFrame:
-    """One chat message payload per image file (path, content) with a base64 data URL of the adjusted image."""
-    decode = F.pandas_udf(decode_netpbm, PIXELS)
-    encode = F.pandas_udf(encode_netpbm, T.BinaryType())
-    img = files.select("path", decode("content").alias("img")).filter(F.col("img.pixels").isNotNull())
-    adj = img.select("path", F.struct(F.col("img.height").alias("height"), F.col("img.width").alias("width"),
-                                      F.col("img.channels").alias("channels"),
-                                      brighten(F.col("img.pixels"), percent).alias("pixels")).alias("img"))
-    small = adj.select("path", subsample(F.col("img"), stride).alias("img"))
-    data = encode(F.col("img.height"), F.col("img.width"), F.col("img.channels"), F.col("img.pixels"))
-    mime = F.when(F.col("img.channels") == 1, "image/x-portable-graymap").otherwise("image/x-portable-pixmap")
-    url = F.concat(F.lit("data:"), mime, F.lit(";base64,"), F.regexp_replace(F.base64(data), r"\s", ""))
+    """One chat message payload per image file (path, content) with a base64 data URL of the adjusted image.
+
+    Files that are no readable picture have ``readable`` false and no payload.
+    """
+    @F.pandas_udf("height int, width int, kind string, file binary")
+    def adjust(content: pd.Series) -> pd.DataFrame:
+        rows = []
+        for raw in content:
+            raw = bytes(raw or b"")
+            png, pixels = True, read_png(raw)
+            if pixels is None:
+                png, pixels = False, read_netpbm(raw)
+            if pixels is None:
+                rows.append((None, None, None, None))
+                continue
+            small = adjusted(pixels, percent, stride)
+            kind = "png" if png else "x-portable-graymap" if small.shape[2] == 1 else "x-portable-pixmap"
+            rows.append((*small.shape[:2], kind, write_png(small) if png else write_netpbm(small)))
+        return pd.DataFrame(rows, columns=["height", "width", "kind", "file"]).astype({"height": "Int32", "width": "Int32"})
+
+    url = F.concat(F.lit("data:image/"), "image.kind", F.lit(";base64,"), F.regexp_replace(F.base64("image.file"), r"\s", ""))
     message = F.to_json(F.struct(F.lit("user").alias("role"), F.array(
         F.struct(F.lit("text").alias("type"), F.lit(prompt).alias("text"), F.lit(None).cast("struct<url:string>")
                  .alias("image_url")),
         F.struct(F.lit("image_url").alias("type"), F.lit(None).cast("string").alias("text"),
-                 F.struct(url.alias("url")).alias("image_url"))).alias("content")))
-    return small.select("path", F.col("img.height").alias("height"), F.col("img.width").alias("width"),
-                        url.alias("data_url"), message.alias("payload"))
+                 F.struct(F.col("data_url").alias("url")).alias("image_url"))).alias("content")))
+    made = files.select("path", adjust("content").alias("image")).select(
+        "path", F.col("image.file").isNotNull().alias("readable"), "image.height", "image.width", url.alias("data_url"))
+    return made.withColumn("payload", F.when(F.col("readable"), message))
 
 
 def image_payloads(spark: SparkSession, folder: str, pattern: str = "*.p[gp]m", **kw) -> DataFrame:
