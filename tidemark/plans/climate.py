@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import ISO_DATE, parse_date, signed_coordinate
+from tidemark.functions import tails
+from tidemark.operators.inference import distribution_scores, group_moments
 from tidemark.operators.ordering import exact_quantiles
 from tidemark.sources.tables import read_table
 
@@ -236,3 +238,19 @@ SELECT country, count(*) AS years, covar_pop(y, year) / var_pop(year) AS slope_p
   CASE WHEN var_pop(y) > 0 THEN covar_pop(y, year) ^ 2 / (var_pop(year) * var_pop(y)) END AS r2
 FROM a GROUP BY country HAVING count(*) >= 2
 """
+
+
+def unusual_temperatures(spark: SparkSession, base: str, tail: float = 0.05) -> DataFrame:
+    """Each reading's place in the normal distribution of its series' readings of that calendar month.
+
+    Readings with less than ``tail`` of the distribution beyond them are cold or warm.
+    """
+    keys = [*SERIES, "month"]
+    readings = _series(spark, base).where("average_temperature is not null").withColumn("month", F.month("dt"))
+    scored = distribution_scores(readings, "average_temperature", by=keys)
+    groups = group_moments(readings, "average_temperature", by=keys).select(
+        *keys, F.col("mean").alias("group_mean"), F.when(F.col("sd") > 0, F.col("sd") * tails.norm_ppf(1 - tail)).alias("reach"))
+    low, high, value = F.col("group_mean") - F.col("reach"), F.col("group_mean") + F.col("reach"), F.col("average_temperature")
+    return scored.join(groups, keys).select(
+        *SERIES, "dt", value, "group_mean", F.col("average_temperature_cdf").alias("share_below"), low.alias("low_limit"),
+        high.alias("high_limit"), F.when(value < low, "cold").when(value > high, "warm").otherwise("usual").alias("verdict"))

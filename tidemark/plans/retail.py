@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import (US_DATETIME, is_cancellation, line_amount, money, parse_date,
                                         parse_timestamp_ntz)
+from tidemark.functions.text import WHITESPACE_RUN
+from tidemark.operators.frames import mode
 from tidemark.operators.ordering import quantile_bucket, running_totals
 from tidemark.session import cut_lineage, fresh_dir
 from tidemark.sources.tables import RETAIL_LINES_SCHEMA, read_table
@@ -431,3 +433,28 @@ SELECT month, revenue, invoices, lag(revenue) OVER (ORDER BY month) AS prev_reve
             / CAST(lag(revenue) OVER (ORDER BY month) AS DOUBLE) END AS pct_change
 FROM m
 """
+
+
+def product_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """One clean row per product: its usual description and price, and how many spellings and lines there are."""
+    lines = read_table(spark, base, "retail_lines", RETAIL_LINES_SCHEMA).select("stock_code", "description", "unit_price")
+    clean = F.upper(F.trim(F.regexp_replace("description", WHITESPACE_RUN, " ")))
+    usual = mode(lines.select("stock_code", F.when(clean != "", clean).alias("description")), "description", ["stock_code"])
+    price = mode(lines.where("unit_price > 0"), "unit_price", ["stock_code"])
+    counts = lines.groupBy("stock_code").agg(F.countDistinct("description").alias("spellings"), F.count("*").alias("lines"))
+    return counts.join(usual, "stock_code", "left").join(price, "stock_code", "left").select(
+        "stock_code", "description", "unit_price", "spellings", "lines")
+
+
+PRODUCT_CATALOG_SQL = """
+WITH l AS (SELECT stock_code, description, unit_price,
+                  nullif(upper(trim(regexp_replace(description, '\\s+', ' ', 'g'))), '') AS clean FROM retail_lines),
+d AS (SELECT stock_code, clean, row_number() OVER (PARTITION BY stock_code ORDER BY count(*) DESC, clean) AS r
+      FROM l WHERE clean IS NOT NULL GROUP BY stock_code, clean),
+p AS (SELECT stock_code, unit_price, row_number() OVER (PARTITION BY stock_code ORDER BY count(*) DESC, unit_price) AS r
+      FROM l WHERE unit_price > 0 GROUP BY stock_code, unit_price)
+SELECT c.stock_code, d.clean AS description, p.unit_price, c.spellings, c.lines
+FROM (SELECT stock_code, count(DISTINCT description) AS spellings, count(*) AS lines FROM l GROUP BY stock_code) c
+LEFT JOIN d ON d.stock_code = c.stock_code AND d.r = 1
+LEFT JOIN p ON p.stock_code = c.stock_code AND p.r = 1
+"""
