@@ -1,12 +1,16 @@
 """Corpus operators against brute-force versions on small made-up texts, with null, empty, long and repeated rows."""
 
 import base64
+import os
 import random
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tidemark.llm import (decontamination, fingerprints, licenses, mixing, quality, secret_scan, simhash, suffix_dedup,
@@ -183,6 +187,24 @@ def test_secrets(spark, none):
     assert secret_scan.find_secrets(none).count() == 0
 
 
+def test_no_part_of_a_key_is_left(spark):
+    # A made-up key with a hexadecimal stretch inside.
+    key = "ZxQpLmWvKjHg0123456789abcdefQwErTyUiOpZxCv"
+    docs = spark.createDataFrame([(1, f"See {key}, and go on", "s", "x")], SCHEMA)
+    assert secret_scan.mask_secrets(docs).first().text == "See [secret], and go on"
+
+
+def test_models_travel_to_tasks_without_this_package(tmp_path):
+    """Fitted models reach workers that cannot import the library."""
+    models = toxicity.Model(np.arange(2), np.ones(2), 0.5), secret_scan.fit([bytes(secret_scan.BEFORE + secret_scan.AFTER)] * 40, np.arange(40) % 2 == 0)
+    path = tmp_path / "function"
+    path.write_bytes(cloudpickle.dumps(lambda: [type(m).__name__ for m in models]))
+    code = f"import pickle; print(pickle.load(open({str(path)!r}, 'rb'))())"
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, capture_output=True, text=True,
+                          env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})
+    assert done.stdout.strip() == "['Model', 'Network']", done.stderr
+
+
 def test_network_tells_keys_from_words():
     rng = random.Random(2)
     key = lambda: "".join(rng.choices("abcdefXYZ0123456789", k=30))

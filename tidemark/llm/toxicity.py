@@ -147,10 +147,9 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:
     """(doc_id, row, score) of every document; a text without known terms has the score of the bias alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = shared.value or Model(np.zeros(0, np.int64), np.zeros(0), -30.0)
+        found = model or Model(np.zeros(0, np.int64), np.zeros(0), -30.0)
         known = np.zeros(1 << _TABLE_BITS, bool)
         slot = lambda h: (h >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
         known[slot(found.terms.view(np.uint64))] = True
