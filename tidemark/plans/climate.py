@@ -15,6 +15,8 @@ from tidemark.functions.parsing import ISO_DATE, parse_date, signed_coordinate
 from tidemark.functions import tails
 from tidemark.operators.inference import distribution_scores, group_moments
 from tidemark.operators.ordering import exact_quantiles
+from tidemark.operators.splits import split_ordered
+from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
 SERIES = ["city", "country", "latitude", "longitude"]
@@ -116,18 +118,47 @@ def country_warming_trend(spark: SparkSession, base: str) -> DataFrame:
                     F.when(F.col("vy") > 0, F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias("r2"))
 
 
-def temperature_forecast_windows(spark: SparkSession, base: str, length: int = 12, rate: int = 1,
-                                 ahead: int = 1) -> DataFrame:
-    """Fixed-length input windows of each series with the reading ``ahead`` steps after the window."""
-    df = _series(spark, base)
+def _forecast_windows(df: DataFrame, length: int, rate: int, ahead: int) -> DataFrame:
     w = _order()
     inputs = F.array(*[F.lead("average_temperature", i * rate).over(w) for i in range(length)])
     target = F.lead("average_temperature", rate * (length + ahead - 1)).over(w)
-    out = df.select(*SERIES, F.col("dt").alias("start_dt"), inputs.alias("inputs"), target.alias("target"))
+    out = df.select(*SERIES, F.col("dt").alias("start_dt"), inputs.alias("inputs"), target.alias("target"),
+                    F.lead("dt", rate * (length + ahead - 1)).over(w).alias("target_dt"))
     complete = F.forall("inputs", lambda v: v.isNotNull()) & F.col("target").isNotNull()
     return out.filter(complete)
 
 
+def temperature_forecast_windows(spark: SparkSession, base: str, length: int = 12, rate: int = 1,
+                                 ahead: int = 1) -> DataFrame:
+    """Fixed-length input windows of each series with the reading ``ahead`` steps after the window."""
+    return _forecast_windows(_series(spark, base), length, rate, ahead).drop("target_dt")
+
+
+def temperature_forecast_model(spark: SparkSession, base: str, penalties: tuple[float, ...] = (0.0, 0.01, 0.1)) -> DataFrame:
+    """Next month's temperature by a linear model of the last twelve, for the latest quarter of all months.
+
+    The model learns from the first half of the months; the quarter after it only chooses the penalty.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+
+    series = _series(spark, base)
+    months = series.select(F.col("dt").alias("target_dt")).distinct()
+    n = max(1, months.count())
+    # Half a month less than whole numbers, so that rounding never moves a border.
+    shares = {"train": (n // 2 - 0.5) / n, "validation": n // 4 / n, "test": 1.0}
+    months = split_ordered(months, shares, ["target_dt"])
+    windows = cut_lineage(_forecast_windows(series, 12, 1, 1).join(months, "target_dt").withColumn("features", array_to_vector("inputs")))
+    rows = windows.select(*SERIES, "target_dt", "split", "features", "target", F.col("inputs")[11].alias("naive"))
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    columns = [*SERIES, "target_dt", "target", "naive"]
+    if train.isEmpty():
+        return test.select(*columns, F.col("naive").alias("predicted"))
+    models = [LinearRegression(labelCol="target", predictionCol="predicted", regParam=p).fit(train) for p in penalties]
+    missed = lambda model: model.transform(rows.where("split = 'validation'")).agg(F.avg(F.abs(F.col("predicted") - F.col("target")))).first()[0]
+    return min(models, key=lambda m: missed(m) or 0.0).transform(test).select(*columns, "predicted")
+
+
 def naive_forecast_error(spark: SparkSession, base: str, horizon: int = 1) -> DataFrame:
     """Per series, mean absolute error of forecasting the reading ``horizon`` rows ahead by the current one."""
     df = _series(spark, base)
