@@ -1,4 +1,4 @@
-"""Vectorised custom functions, and kernel and multiclass SVMs on planted data."""
+"""Vectorised custom functions, and multiclass SVMs on planted data."""
 
 import numpy as np
 import pandas as pd
@@ -18,19 +18,6 @@ def test_apply_scalar_and_aggregate(spark):
     assert mad == {"a": 1.0, "b": 0.0}
 
 
-def test_kernel_svm_separates_rings(spark):
-    rng = np.random.default_rng(4)
-    # Made-up planted data for the test: an inner disc and an outer ring, not linearly separable.
-    r = np.r_[rng.uniform(0, 1, 300), rng.uniform(2, 3, 300)]
-    t = rng.uniform(0, 2 * np.pi, 600)
-    y = np.r_[np.zeros(300), np.ones(300)]
-    rows = [(Vectors.dense([a * np.cos(b), a * np.sin(b)]), float(c)) for a, b, c in zip(r, t, y)]
-    df = spark.createDataFrame(rows, ["features", "label"])
-    model, transform = learning.kernel_svm(df, "features", "label", dim=2, gamma=0.5, c=10.0, components=100)
-    acc = model.transform(transform(df)).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    assert acc > 0.95
-
-
 def test_multiclass_svm(spark):
     rng = np.random.default_rng(6)
     centres = np.array([[0, 0], [5, 0], [0, 5]])

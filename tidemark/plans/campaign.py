@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import tails
 from tidemark.operators import evaluation, glm, kmeans, linear
+from tidemark.operators.forest import grow_forest
 from tidemark.operators.splits import hashed_sample, split_label
 from tidemark.plans.common import small_table
 from tidemark.session import cut_lineage
@@ -417,3 +418,26 @@ SELECT threshold, nl AS n_left, nr AS n_right, CAST(pl > nl - pl AS INT) AS pred
        CAST(pr > nr - pr AS INT) AS pred_right, gl AS gini_left, gr AS gini_right,
        (nl * coalesce(gl, 0) + nr * coalesce(gr, 0)) / (nl + nr) AS weighted_gini FROM g
 """
+
+
+def campaign_uplift_scores(spark: SparkSession, base: str, trees: int = 100) -> DataFrame:
+    """How much more each customer is expected to spend when mailed, learned from the randomised arms.
+
+    Spending above the mean counts positively for mailed customers and negatively for the others, each divided by the share
+    of its group. The mean of that over similar customers is the effect of an e-mail on them, so a forest fitted to it
+    looks for the features that change the effect and not for those that merely go with high spending.
+    """
+    levels = {"gender": ["F", "M", "X"], "region": sorted(POPULATION_SHARES)}
+    features = [*PCA_MEASURES, *[f"{c}_{v}" for c, vs in levels.items() for v in vs]]
+    rows = campaign_targets(spark, base).withColumns({
+        "split": split_label(F.col("customer_id")), "mailed": (F.col("arm") != "ctrl").cast("int"),
+        **{f"{c}_{v}": F.coalesce((F.col(c) == v).cast("int"), F.lit(0)) for c, vs in levels.items() for v in vs}})
+    rows = cut_lineage(rows.select("customer_id", "split", "mailed", "purchase", *features))
+    past = rows.where("split <> 'test' and mailed is not null and purchase is not null")
+    size, share, mean = past.agg(F.count(F.lit(1)), F.avg("mailed"), F.avg("purchase")).first()
+    if not share or share == 1:  # without both groups there is no effect to see
+        return rows.select("customer_id", "split", F.lit(0.0).alias("uplift"))
+    sign = F.when(F.col("mailed") == 1, 1 / share).otherwise(-1 / (1 - share))
+    forest = grow_forest(past.withColumn("effect", (F.col("purchase") - mean) * sign), features, "effect", "customer_id", trees,
+                         depth=3, candidates=6, min_leaf=max(50, size // 20))
+    return rows.select("customer_id", "split", forest.predict(F.array(*[F.col(f).cast("double") for f in features])).alias("uplift"))

@@ -8,14 +8,18 @@ cities, and the data spreads over as many tasks as there are series.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import ISO_DATE, parse_date, signed_coordinate
 from tidemark.functions import tails
 from tidemark.operators.inference import distribution_scores, group_moments
-from tidemark.operators.ordering import exact_quantiles
+from tidemark.operators.kernels import landmark_features, radial
+from tidemark.operators.ordering import exact_quantiles, row_index
 from tidemark.operators.splits import split_ordered
+from tidemark.operators.svm import margins_from_other_folds
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
@@ -285,3 +289,29 @@ def unusual_temperatures(spark: SparkSession, base: str, tail: float = 0.05) ->
     return scored.join(groups, keys).select(
         *SERIES, "dt", value, "group_mean", F.col("average_temperature_cdf").alias("share_below"), low.alias("low_limit"),
         high.alias("high_limit"), F.when(value < low, "cold").when(value > high, "warm").otherwise("usual").alias("verdict"))
+
+
+def frost_month_classifier(spark: SparkSession, base: str, folds: int = 5, landmarks: int = 50, c: float = 10.0,
+                           missed_frost: float = 1.5) -> DataFrame:
+    """Whether each place freezes in each calendar month, judged by a classifier that has not seen the place.
+
+    The classifier knows a place on the globe and a time of the year, both as points on round surfaces, so that neither
+    the date line nor New Year parts neighbours. Places are dealt into ``folds``, each judged by what the others teach. To
+    miss a frost month costs ``missed_frost`` times as much as a false alarm. A place with an unreadable position gets null.
+    """
+    place = ["latitude", "longitude"]
+    means = (_series(spark, base).where("average_temperature is not null").groupBy(*place, F.month("dt").alias("month"))
+             .agg(F.avg("average_temperature").alias("mean_temperature"))
+             .withColumn("frost", (F.col("mean_temperature") < 0).cast("int")))
+    lat, lon = F.radians(signed_coordinate("latitude")), F.radians(signed_coordinate("longitude"))
+    season = F.col("month") * (math.pi / 6)
+    where = F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), 2 * F.sin(lat), F.cos(season), F.sin(season))
+    means = cut_lineage(means.withColumn("at", F.when((lat + lon + season).isNotNull(), where)))
+    places = means.select(*place, F.xxhash64(*place).alias("drawn")).distinct()
+    dealt = row_index(cut_lineage(places), ["drawn", *place]).select(
+        *[F.col(p).alias(f"own_{p}") for p in place], (F.col("position") % folds).cast("int").alias("fold"))
+    same = [F.col(p).eqNullSafe(F.col(f"own_{p}")) for p in place]
+    rows = landmark_features(means.join(dealt, same), "at", radial(1.0), landmarks)
+    cost = F.when(F.col("frost") == 1, missed_frost).otherwise(1.0)
+    judged = margins_from_other_folds(rows, "at_features", "frost", "fold", folds, c, cost)
+    return judged.select(*place, "month", "mean_temperature", "frost", (F.col("margin") > 0).cast("int").alias("predicted"))
