@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import US_DATETIME, line_amount, parse_date, parse_timestamp_ntz
+from tidemark.functions.udf import merge_aggregate
 from tidemark.operators.forest import grow_forest
 from tidemark.plans.retail import retail_lines
 from tidemark.session import cut_lineage
@@ -179,3 +181,39 @@ def repeat_purchase_forecast(spark: SparkSession, base: str, horizon: int = 90,
     past, test = (_habits(days, last - timedelta(n * horizon), horizon) for n in (2, 1))
     forest = grow_forest(past, HABITS, "bought", "customer_id", trees, depth=6, candidates=3, min_leaf=20)
     return test.select("customer_id", "bought", forest.predict(F.array(*[F.col(h).cast("double") for h in HABITS])).alias("probability"))
+
+
+#: Amounts are told apart to this ratio when spending is compared.
+STEP = 1.005
+
+
+def _by_size(amounts: np.ndarray) -> np.ndarray:
+    """Number and sum of the amounts of each size, smallest first: rows of (size, number, sum)."""
+    return _add_sizes(np.column_stack([np.floor(np.log(amounts) / np.log(STEP)), np.ones(len(amounts)), amounts]))
+
+
+def _add_sizes(rows: np.ndarray) -> np.ndarray:
+    sizes, at = np.unique(rows[:, 0], return_inverse=True)
+    return np.column_stack([sizes, np.bincount(at, rows[:, 1]), np.bincount(at, rows[:, 2])])
+
+
+def _concentration(sizes: np.ndarray) -> list[float]:
+    """Number of amounts, their Gini coefficient, and the share of the sum that the largest tenth holds."""
+    people, money = (np.append(0, np.cumsum(sizes[:, i])) / sizes[:, i].sum() for i in (1, 2))
+    return [float(sizes[:, 1].sum()), float(1 - ((money[1:] + money[:-1]) * np.diff(people)).sum()),
+            float(1 - np.interp(0.9, people, money))]
+
+
+def country_spend_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """How unevenly spending is spread over the customers of each country.
+
+    Counts customers who spent more than they returned. ``gini`` is 0 if all spend alike and near 1 if one customer spends
+    nearly everything; ``top_tenth_share`` is what the biggest tenth of customers spends. Both are accurate to 0.005, as
+    amounts within half a percent of each other count as equal. A country needs no task that holds all its customers.
+    """
+    totals = (retail_lines(spark, base).where("customer_id is not null").groupBy("country", "customer_id")
+              .agg(F.sum(line_amount()).cast("double").alias("spend")).where("spend > 0"))
+    found = merge_aggregate(totals, ["country"], "spend", _by_size, lambda a, b: _add_sizes(np.concatenate([a, b])),
+                            _concentration, "array<double>", "found")
+    return found.select("country", F.col("found")[0].cast("long").alias("customers"), F.col("found")[1].alias("gini"),
+                        F.col("found")[2].alias("top_tenth_share"))
