@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import tails
 from tidemark.operators import linear
+from tidemark.operators.effects import group_effects
 from tidemark.operators.ordering import exact_quantiles, row_index
 from tidemark.operators.splits import unit_hash
 from tidemark.plans.common import small_table
@@ -211,27 +212,10 @@ def house_price_collinearity(spark: SparkSession, base: str, threshold: float =
                                 ("flagged", T.BooleanType()), ("condition_number", _D)])
 
 
-# Largest number of distinct districts turned into indicator columns.
-MAX_LEVELS = 1000
-
-
 def house_price_district_effects(spark: SparkSession, base: str) -> DataFrame:
-    """Price on size, size squared and district indicators against the alphabetically first district."""
-    df = home_sales(spark, base).filter(
-        F.col("price").isNotNull() & F.col("sqft").isNotNull() & F.col("district").isNotNull())
-    levels = sorted(r[0] for r in df.select("district").distinct().limit(MAX_LEVELS + 1).collect())
-    if len(levels) > MAX_LEVELS:
-        raise ValueError("too many districts for indicator columns")
-    s = F.col("sqft").cast("double")
-    terms = {"sqft": s, "sqft_sq": s * s}
-    for lv in levels[1:]:
-        terms[f"district_{lv}"] = (F.col("district") == lv).cast("double")
-    fit = linear.ols(df, "price", terms)
-    rows = fit.table(dist="t")
-    for r in rows:
-        r["t_value"] = r["statistic"]
-    return _table(spark, rows, [("term", T.StringType()), ("estimate", _D), ("std_error", _D), ("t_value", _D),
-                                ("p_value", _D)])
+    """Price on size, size squared and an effect per district against the alphabetically first one."""
+    size = F.col("sqft").cast("double")
+    return group_effects(home_sales(spark, base), "price", {"sqft": size, "sqft_sq": size * size}, "district")
 
 
 def home_sales_describe(spark: SparkSession, base: str) -> DataFrame:
