@@ -22,3 +22,14 @@ def lines(spark, n, start=0):
 def test_silhouette_names_the_clusters_with_members(spark, small):
     rows = segments.segment_silhouette(spark, small, ks=[2, 3]).collect()
     assert [(r.k, r.clusters) for r in rows] == [(2, 2), (3, 3)] and all(-1 <= r.mean_silhouette <= 1 for r in rows)
+def test_calls_without_a_key_are_not_joined(spark):
+    calls = spark.createDataFrame([(1, "find", '{"key": "a"}'), (2, "find", "[]"), (3, "find", '{"how": "x"}'), (4, "other", '{"key": "a"}'),
+                                   (5, "find", '{"key": "a", "how": "y"}'), (1, "find", '{"key": "a"}')], "call_id int, name string, arguments string")
+    specs = spark.createDataFrame([("find", "key", True, None), ("find", "how", False, ["x"])],
+                                  "name string, field string, required boolean, allowed array<string>")
+    answers = spark.createDataFrame([("find", "a", "yes")], "name string, key string, answer string")
+    found = resolve_tool_calls(calls, specs, answers)
+    assert sorted((r.call_id, r.error, r.answer) for r in found.collect()) == [
+        (1, None, "yes"), (2, "arguments are not a JSON object", None), (3, "missing key", None), (4, "unknown tool", None),
+        (5, "bad value for how", None)]
+    assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -8,7 +8,7 @@ taxonomy. Each is joins and aggregates over tables, never a per-row service call
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,19 +41,27 @@ def resolve_tool_calls(calls: DataFrame, specs: DataFrame, answers: DataFrame) -
     """
     parsed = calls.select("call_id", "name", F.from_json("arguments", "map<string,string>").alias("args"),
                           F.json_object_keys("arguments").isNotNull().alias("is_object"))
-    checks = parsed.join(specs, "name", "left").select(
-        "call_id", "name", "is_object", "args", "field",
-        F.when(F.col("field").isNull(), F.lit("unknown tool"))
-        .when(~F.col("is_object"), F.lit("arguments are not a JSON object"))
-        .when(F.col("required") & F.element_at("args", F.col("field")).isNull(),
-              F.concat(F.lit("missing "), F.col("field")))
-        .when(F.col("allowed").isNotNull() & F.element_at("args", F.col("field")).isNotNull()
-              & ~F.array_contains("allowed", F.element_at("args", F.col("field"))),
-              F.concat(F.lit("bad value for "), F.col("field"))).alias("problem"))
-    verdict = checks.groupBy("call_id", "name").agg(
-        F.min("problem").alias("error"), F.first("args").alias("args"))
-    keyed = verdict.withColumn("key", F.element_at("args", "key"))
-    out = keyed.join(answers, ["name", "key"], "left")
+
+    def problem(spec: Column) -> Column:
+        value = F.element_at("args", spec["field"])
+        return (F.when(spec["field"].isNull(), F.lit("unknown tool"))
+                .when(~F.col("is_object"), F.lit("arguments are not a JSON object"))
+                .when(spec["required"] & value.isNull(), F.concat(F.lit("missing "), spec["field"]))
+                .when(spec["allowed"].isNotNull() & value.isNotNull() & ~F.array_contains(spec["allowed"], value),
+                      F.concat(F.lit("bad value for "), spec["field"])))
+
+    # There are few tools, so every task has their specs and a call stays one row. Calls are dealt out before repeated ones
+    # are merged, so that no task sorts a whole input file.
+    tools = specs.groupBy("name").agg(F.collect_list(F.struct("field", "required", "allowed")).alias("fields"))
+    error = F.when(F.col("fields").isNull(), F.lit("unknown tool")).otherwise(F.array_min(F.transform("fields", problem)))
+    checked = parsed.join(F.broadcast(tools), "name", "left").select(
+        "call_id", "name", error.alias("error"), F.element_at("args", "key").alias("key"))
+    keyed = checked.repartition("call_id", "name").groupBy("call_id", "name").agg(
+        F.min("error").alias("error"), F.first("key").alias("key"))
+    # Calls without a key have no answer; in the join they would all meet in one task.
+    has_key = F.col("name").isNotNull() & F.col("key").isNotNull()
+    out = keyed.where(has_key).join(answers, ["name", "key"], "left").unionByName(
+        keyed.where(~has_key).withColumn("answer", F.lit(None).cast(answers.schema["answer"].dataType)), allowMissingColumns=True)
     return out.select("call_id", "name", F.col("error").isNull().alias("valid"), "error",
                       F.when(F.col("error").isNull(), F.col("answer")).alias("answer"))
 
