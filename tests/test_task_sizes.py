@@ -33,3 +33,15 @@ def test_calls_without_a_key_are_not_joined(spark):
         (1, None, "yes"), (2, "arguments are not a JSON object", None), (3, "missing key", None), (4, "unknown tool", None),
         (5, "bad value for how", None)]
     assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_later_batches_do_not_total_stored_lines_again(spark, tmp_path, monkeypatch):
+    totalled = []
+    real = streaming.invoice_totals
+    monkeypatch.setattr(streaming, "invoice_totals", lambda df: totalled.append(df.count()) or real(df))
+    version = streaming.merge_batch(str(tmp_path), 0, lines(spark, 31))
+    version = streaming.merge_batch(str(tmp_path), version, lines(spark, 9, start=31))
+    version = streaming.merge_batch(str(tmp_path), version, lines(spark, 12, start=25))
+    assert totalled == [31, 9, 0]
+    rows = {r.invoice_no: r for r in spark.read.parquet(str(tmp_path / "invoices" / f"v={version}")).collect()}
+    assert len(rows) == 14 and rows["10"].lines == 3 and float(rows["10"].total) == 9 and rows["10"].customer_id == 30

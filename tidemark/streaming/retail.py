@@ -93,13 +93,21 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received_at"))
 
 
+def add_totals(parts: DataFrame) -> DataFrame:
+    """One row per invoice from the totals of separate sets of its lines."""
+    return parts.groupBy("invoice_no").agg(
+        *[F.min(c).alias(c) for c in ("customer_id", "country", "invoice_date")], F.sum("lines").alias("lines"),
+        F.sum("total").cast("decimal(18,2)").alias("total"), F.max("last_received_at").alias("last_received_at"))
+
+
 def merge_batch(store: str, version: int, batch: DataFrame) -> int:
     """Merge one batch of lines into the store; returns the new version number.
 
     New distinct lines (not stored by an earlier version; compared null-safely on the whole
-    row and its hash) are written as the version's own folder of the line store. The invoices
-    they touch are recomputed from all their stored lines and replace the old rows of the
-    invoice table, which is written as a new version. Redoing a version after a crash
+    row and its hash) are written as the version's own folder of the line store. A repeated line
+    has the same arrival time, so only stored lines from the batch's span of arrival times, and those
+    without one, are compared. The totals of the new lines are added to those of their invoices, and the invoice
+    table is written as a new version; stored lines are not totalled again. Redoing a version after a crash
     overwrites the same folders, so it never double counts.
     """
     spark = batch.sparkSession
@@ -107,18 +115,19 @@ def merge_batch(store: str, version: int, batch: DataFrame) -> int:
     new_version = version + 1
     fresh = batch.dropDuplicates().withColumn("line_hash", _line_hash())
     if version > 0:
-        seen = spark.read.schema(_VERSIONED).parquet(lines_dir).filter(F.col("v") < new_version).drop("v")
-        same = [fresh[c].eqNullSafe(seen[c]) for c in STORED_LINE_SCHEMA.fieldNames()]
-        fresh = fresh.join(seen, same, "left_anti")
+        span = batch.agg(F.min("received_at"), F.max("received_at"), F.count_if(F.col("received_at").isNull())).first()
+        arrival = F.col("received_at")
+        near = arrival.between(*[F.lit(t).cast("timestamp_ntz") for t in span[:2]]) if span[0] else F.lit(False)
+        seen = spark.read.schema(_VERSIONED).parquet(lines_dir).filter(
+            (F.col("v") < new_version) & (near | arrival.isNull() if span[2] else near)).drop("v")
+        if not seen.isEmpty():
+            same = [fresh[c].eqNullSafe(seen[c]) for c in STORED_LINE_SCHEMA.fieldNames()]
+            fresh = fresh.join(seen, same, "left_anti")
     fresh.write.mode("overwrite").parquet(os.path.join(lines_dir, f"v={new_version}"))
-    touched = spark.read.schema(STORED_LINE_SCHEMA).parquet(os.path.join(lines_dir, f"v={new_version}")).select(
-        "invoice_no").distinct()
-    all_lines = spark.read.schema(_VERSIONED).parquet(lines_dir).filter(F.col("v") <= new_version)
-    updated = invoice_totals(all_lines.join(touched, "invoice_no", "left_semi").drop("line_hash", "v"))
-    out = updated
+    added = spark.read.schema(STORED_LINE_SCHEMA).parquet(os.path.join(lines_dir, f"v={new_version}"))
+    out = invoice_totals(added.where(F.col("invoice_no").isNotNull()))
     if version > 0:
-        old = spark.read.parquet(os.path.join(store, "invoices", f"v={version}"))
-        out = old.join(touched, "invoice_no", "left_anti").unionByName(updated)
+        out = add_totals(spark.read.parquet(os.path.join(store, "invoices", f"v={version}")).unionByName(out))
     out.write.mode("overwrite").parquet(os.path.join(store, "invoices", f"v={new_version}"))
     return new_version
 
