@@ -45,3 +45,11 @@ def test_later_batches_do_not_total_stored_lines_again(spark, tmp_path, monkeypa
     assert totalled == [31, 9, 0]
     rows = {r.invoice_no: r for r in spark.read.parquet(str(tmp_path / "invoices" / f"v={version}")).collect()}
     assert len(rows) == 14 and rows["10"].lines == 3 and float(rows["10"].total) == 9 and rows["10"].customer_id == 30
+
+
+def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(retail, "CSV_FILE_ROWS", 40)
+    df = lines(spark, 200).coalesce(1)
+    retail.write_csv(df, str(tmp_path / "csv"))
+    assert len(glob.glob(str(tmp_path / "csv" / "*.csv"))) == 5
+    assert sorted(retail.read_csv(spark, str(tmp_path / "csv"), RETAIL_LINES_SCHEMA).collect()) == sorted(df.collect())
