@@ -53,3 +53,11 @@ def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
     retail.write_csv(df, str(tmp_path / "csv"))
     assert len(glob.glob(str(tmp_path / "csv" / "*.csv"))) == 5
     assert sorted(retail.read_csv(spark, str(tmp_path / "csv"), RETAIL_LINES_SCHEMA).collect()) == sorted(df.collect())
+
+
+def test_documents_are_batched_in_order_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "DOCUMENTS_PER_TASK", 30)
+    spark.range(200).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")).write.parquet(str(tmp_path / "documents.parquet"))
+    found = corpus.document_batches(spark, str(tmp_path), path=str(tmp_path / "batches"))
+    assert sorted(map(tuple, found.collect())) == [(i, i // 32, i % 32) for i in range(200)]
+    assert "__bucket" in found._jdf.queryExecution().optimizedPlan().toString()
