@@ -61,3 +61,10 @@ def test_documents_are_batched_in_order_by_several_tasks(spark, tmp_path, monkey
     found = corpus.document_batches(spark, str(tmp_path), path=str(tmp_path / "batches"))
     assert sorted(map(tuple, found.collect())) == [(i, i // 32, i % 32) for i in range(200)]
     assert "__bucket" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_long_vectors_are_standardised_in_one_pass(spark):
+    x = np.random.default_rng(1).normal(3, 2, 3000)
+    df = spark.createDataFrame([(x.tolist(),)], "v array<double>")
+    got = df.select(vectors.standardize_vector(F.col("v")).alias("z")).first().z
+    assert np.allclose(got, (x - x.mean()) / np.sqrt(x.var() + 1e-5))
