@@ -68,3 +68,13 @@ def test_long_vectors_are_standardised_in_one_pass(spark):
     df = spark.createDataFrame([(x.tolist(),)], "v array<double>")
     got = df.select(vectors.standardize_vector(F.col("v")).alias("z")).first().z
     assert np.allclose(got, (x - x.mean()) / np.sqrt(x.var() + 1e-5))
+
+
+def test_distinct_rows_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(frames, "PART_ROWS", 50)
+    rows = spark.range(300).select((F.col("id") % 100).alias("a"), F.lit(0.0).alias("b"), F.lit(None).cast("string").alias("c"))
+    rows = rows.union(spark.sql("select 0L, -0.0D, null"))
+    found = frames.distinct_rows(rows, 300)
+    assert found.count() == 100
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert operations.key_audit(rows, ["b", "c"]) == dict(rows=301, distinct_keys=1, duplicate_key_rows=300, exact_repeat_rows=201)

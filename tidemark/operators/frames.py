@@ -10,6 +10,7 @@ them collects data to the driver except the bounded samples of the distributed r
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,24 @@ from pyspark.sql import types as T
 
 from tidemark.operators.ordering import SortSpec, row_index
 
+#: Rows that one task tells apart at a time, and the least number of parts while each has ``FEW_ROWS``.
+PART_ROWS = 250_000
+FEW_ROWS = 20_000
+LEAST_PARTS = 16
+
+
+def distinct_rows(df: DataFrame, total: int) -> DataFrame:
+    """The different rows of ``df``, which has about ``total``.
+
+    Rows are dealt out first, into parts that fit in a task's memory. ``distinct`` alone would begin with the rows of
+    each input file, which hold few repeats but may be very many.
+    """
+    parts = max(1, math.ceil(total / PART_ROWS), min(LEAST_PARTS, total // FEW_ROWS))
+    # Equal floating-point numbers can differ in their bits, so they do not decide the part.
+    exact = [f.name for f in df.schema if not isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return (df.repartition(parts, *exact) if exact else df).distinct()
+
+
 # ---------------------------------------------------------------- missing data
 
 
