@@ -128,6 +128,13 @@ def test_repeated_passages(docs, texts, none, monkeypatch):
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_repeats_side_by_side_are_one_run(spark):
+    """A copied document has one run, however many anchors its windows have."""
+    text = "".join(random.Random(3).choices("abcdefgh ", k=3000))
+    docs = spark.createDataFrame([(1, text, 1), (2, text + "!", 2)], "doc_id long, text string, row long")
+    assert plain(suffix_dedup.repeated_runs(docs).collect()) == [(2, 0, 3000 - suffix_dedup.LENGTH)]
+
+
 def test_suffix_array_and_common_prefixes():
     text = np.frombuffer(b"abracadabra" * 30 + b"banana" * 20, np.uint8)
     data = text.tobytes()

@@ -27,6 +27,8 @@ ANCHOR = 24
 SHARD_BYTES = 1 << 21
 STRIPE = 4096
 _LOW = np.uint64(0xFFFFFFFF)
+#: Lowest bits of an anchor's hash, kept free for the number of shards it is spread over.
+SPREAD_BITS = 0xFFFF
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,7 +47,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     at = at[starts]
     new = np.concatenate([[True], (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)])
     first = new.nonzero()[0]
-    return starts[first], starts[np.append(first[1:], len(starts)) - 1] + 1, hashes[at[first]]
+    return starts[first], starts[np.append(first[1:], len(starts)) - 1] + 1, hashes[at[first]] & ~np.uint64(SPREAD_BITS)
 
 
 def suffix_array(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -190,11 +192,17 @@ def _sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All runs found in shards, which have no key and come first, then windows first in their shard but not in the corpus."""
+    """All runs found in shards, which have no key and come first, then windows first in their shard but not in the corpus.
+
+    The runs are in order, and those that continue one another become one.
+    """
     batches = iter(batches)
     for batch in batches:
         done = batch["key"].null_count
-        yield batch.slice(0, done)
+        row, first, last = (batch[c].slice(0, done).to_numpy() for c in ("row", "first", "last"))
+        if done:
+            at = np.append(True, (row[1:] != row[:-1]) | (first[1:] > last[:-1] + 1)).nonzero()[0]
+            yield _output(row[at], first[at], np.maximum.reduceat(last, at))
         if done < batch.num_rows:
             batches = chain([batch.slice(done)], batches)
             break
@@ -225,9 +233,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             rows, ranks = batch["row"].to_numpy(), batch["rank"].to_numpy()
             lists = batch["shared"]
             for first, last, data, offsets in blocks(batch["text"]):
-                known = lists.slice(first, last - first).flatten()
-                wanted, at = np.unique(known.field("anchor").to_numpy(), return_index=True)
-                stripes = known.field("stripes").to_numpy()[at]
+                known = np.unique(lists.slice(first, last - first).flatten().to_numpy())
+                wanted, stripes = known & ~SPREAD_BITS, known & SPREAD_BITS
                 start, end, hashes = anchors(data, offsets)
                 hashes = hashes.view(np.int64)
                 place = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
@@ -242,14 +249,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                     ["key", "rank", "row", "start", "spread", "stretch"])
 
     marked = docs.select("row", "text").mapInArrow(marks, "anchor long, row long")
-    shared = marked.groupBy("anchor").count().where("count > 1").select(
-        "anchor", F.ceil(F.col("count") / STRIPE).alias("stripes"))
-    shared = marked.join(shared, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "stripes")).alias("shared"))
+    stripes = F.least(F.ceil(F.col("count") / STRIPE), F.lit(SPREAD_BITS))
+    shared = marked.groupBy("anchor").count().where("count > 1").select("anchor", F.col("anchor").bitwiseOR(stripes).alias("spread"))
+    shared = marked.join(shared, "anchor").groupBy("row").agg(F.collect_set("spread").alias("shared"))
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("rank")
     found = docs.join(shared, "row").select(rank, "row", "text", "shared").mapInArrow(
         stretches, "key long, rank long, row long, start long, spread boolean, stretch binary")
     found = found.repartition("key").sortWithinPartitions("key", "rank", "row", "start").mapInArrow(_sort_shards, _FOUND)
-    return (found.repartition(F.coalesce("key", F.xxhash64("row", "first")))
+    return (found.repartition(F.coalesce("key", "row"))
             .sortWithinPartitions("key", "rank", "row", "first").mapInArrow(_merge_shards, _FOUND).select("row", "first", "last"))
 
 
