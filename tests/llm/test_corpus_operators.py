@@ -249,6 +249,22 @@ def test_network_learns_from_all_windows(spark, monkeypatch):
     assert seen.value >= (secret_scan.ROUNDS + 1) * 800 * 4
 
 
+def test_secrets_are_masked_by_a_network_of_all_windows(spark, monkeypatch):
+    rng = random.Random(9)
+    # Made-up credentials: some are announced, and the last twenty are not.
+    key = lambda: "".join(rng.choices("ghijklXYZ0123456789", k=30))
+    word = lambda: "".join(rng.choices("aeinrst", k=30))
+    texts = [f"password = {key()} {word()} {word()}" for _ in range(800)] + [f"{word()} {key()}" for _ in range(20)]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
+    dealt, real = [], secret_scan._train_on
+    monkeypatch.setattr(secret_scan, "_train_on", lambda net, examples, piles: dealt.append(examples.count()) or real(net, examples, piles))
+    train = secret_scan.train
+    monkeypatch.setattr(secret_scan, "train", lambda scanned: train(scanned, 400))
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert dealt and dealt[0] >= 800 * 3
+    assert np.mean([masked[i].endswith(" [secret]") for i in range(800, 820)]) >= 0.8
+
+
 def test_network_reads_whole_runs(spark, monkeypatch):
     rng = random.Random(8)
     # Made-up credentials.
