@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (decontamination, fingerprints, licenses, mixing, quality, secret_scan, simhash, suffix_dedup,
                           token_counts, toxicity)
+from tidemark.llm.blocks import row_key
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -354,3 +355,26 @@ def test_every_good_document_counts(spark):
     docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *map(word, range(10))).alias("text"), late.alias("late"))
     found = quality.resample(docs, docs.select("doc_id", F.lit(1).alias("quality"))).join(docs, "doc_id").where("late")
     assert found.agg(F.avg(F.col("selected").cast("int"))).first()[0] > 0.9
+
+
+def test_no_good_document_is_kept_from_the_counts(spark):
+    """Where all texts are good, none is unlikely: also not those in a language of their own, in any fold."""
+    fold = F.pmod(F.xxhash64(row_key("doc_id")), F.lit(quality.FOLDS))
+    word = lambda k: F.concat(F.when(fold == 0, "zu").otherwise("la"), F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(50)).cast("string"))
+    docs = spark.range(2000).select(F.col("id").alias("doc_id")).select("doc_id", F.concat_ws(" ", *map(word, range(10))).alias("text"))
+    found = quality.resample(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert found.agg(F.max(F.abs("log_weight"))).first()[0] < 1e-6 and found.where("selected").count() == 2000
+
+
+def test_every_window_trains_and_sets_the_threshold(monkeypatch):
+    rng = random.Random(3)
+    # Made-up credentials and other runs.
+    known = np.arange(900) % 3 == 0
+    windows = ["".join(rng.choices("XYZ0123456789" if k else "aeinrst", k=secret_scan.BEFORE + secret_scan.AFTER)).encode() for k in known]
+    trained, scored = [], []
+    descend, calibrate = secret_scan._descend, secret_scan._calibrate
+    monkeypatch.setattr(secret_scan, "_descend", lambda net, x, y, batches: trained.append(set(np.ravel(batches))) or descend(net, x, y, batches))
+    monkeypatch.setattr(secret_scan, "_calibrate", lambda net, logits, *rest: scored.append(len(logits)) or calibrate(net, logits, *rest))
+    assert secret_scan.fit(windows, known) is not None
+    assert trained[-1] == set(range(900)) and scored == [900]
+    assert set.intersection(*trained[:-1]) == set()

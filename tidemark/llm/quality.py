@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import LOWER, SubstringHash, blocks, mix, row_key
@@ -20,9 +20,10 @@ from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
 BUCKETS = 1 << 14
-#: One in so many of the labelled good documents is kept from fitting, by a hash of its id, to set the size of the sample.
-HELD_BACK = 4
-#: Share of the good documents kept from fitting whose weight is enough for the sample.
+#: Parts of the labelled good documents, by a hash of their ids. Each is weighed by the counts of the others to set the size
+#: of the sample.
+FOLDS = 4
+#: Share of the good documents whose weight is enough for the sample.
 KEEP = 0.998
 #: Kind of each byte: 0 white space, 1 letters and digits, 2 anything else.
 KIND = np.array([0 if b in b" \t\n\v\f\r" else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
@@ -50,30 +51,33 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.concatenate([owner, owner[1:][together]]), (mix(found) >> np.uint64(50)).astype(np.int64)
 
 
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(FOLDS))
+
+
 def ngram_counts(docs: DataFrame, good: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of each bucket in the documents whose key is an ``id`` of ``good``, and in all documents."""
+    """Counts of each bucket in each fold of the documents whose key is an ``id`` of ``good``, and in all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts = np.zeros((FOLDS + 1, BUCKETS), np.int64)
         for batch in batches:
-            chosen = batch["chosen"].to_numpy(zero_copy_only=False)
+            fold = batch["fold"].to_numpy()
             for first, last, data, offsets in blocks(batch["text"]):
                 if len(data):
                     owner, bucket = ngram_buckets(data, offsets)
-                    counts[1] += np.bincount(bucket, minlength=BUCKETS)
-                    counts[0] += np.bincount(bucket[chosen[first:last][owner]], minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts[0]), pa.array(counts[1])],
-                                         ["bucket", "good", "everything"])
+                    counts += np.bincount(fold[first:last][owner] * BUCKETS + bucket, minlength=counts.size).reshape(counts.shape)
+        places = counts.ravel().nonzero()[0]
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts.ravel()[places])], ["place", "n"])
 
     # Documents without an id match no label; the key of their text spreads them over the tasks of the join, which is made the
     # same way for few labels as for many.
     key = F.when(F.col("doc_id").isNull(), row_key("doc_id", "text")).otherwise(row_key("doc_id"))
-    marked = docs.select(key.alias("id"), "text").join(good.select("id", F.lit(True).alias("chosen")).hint("merge"), "id", "left")
-    rows = marked.select(F.coalesce("chosen", F.lit(False)).alias("chosen"), "text").mapInArrow(
-        run, "bucket long, good long, everything long")
-    counts = np.zeros((2, BUCKETS))
-    for r in rows.groupBy("bucket").agg(F.sum("good"), F.sum("everything")).collect():
-        counts[:, r[0]] = r[1:]
-    return counts[0], counts[1]
+    marked = docs.select(key.alias("id"), "text").join(good.select("id", _fold().alias("fold")).hint("merge"), "id", "left")
+    rows = marked.select(F.coalesce("fold", F.lit(FOLDS)).cast("long").alias("fold"), "text").mapInArrow(run, "place long, n long")
+    counts = np.zeros((FOLDS + 1) * BUCKETS)
+    for place, n in rows.groupBy("place").agg(F.sum("n")).collect():
+        counts[place] = n
+    counts = counts.reshape(FOLDS + 1, BUCKETS)
+    return counts[:FOLDS], counts.sum(axis=0)
 
 
 def log_ratios(good: np.ndarray, everything: np.ndarray) -> np.ndarray:
@@ -85,21 +89,27 @@ def log_ratios(good: np.ndarray, everything: np.ndarray) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """(doc_id, row, log_weight) of every document."""
+    """(doc_id, row, id, log_weight, apart) of every document.
+
+    ``ratios`` has a row for each fold left out, which gives ``apart`` to the documents of that fold, and a last one for
+    ``log_weight``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
+            scores, fold = np.zeros((2, batch.num_rows)), batch["fold"].to_numpy()
             for first, last, data, offsets in blocks(batch["text"]):
                 if len(data):
                     owner, bucket = ngram_buckets(data, offsets)
-                    scores[first:last] = np.bincount(owner, shared.value[bucket], last - first)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(scores)], ["doc_id", "row", "log_weight"])
+                    scores[0, first:last] = np.bincount(owner, shared.value[-1][bucket], last - first)
+                    scores[1, first:last] = np.bincount(owner, shared.value[fold[first:last][owner], bucket], last - first)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], batch["id"], *map(pa.array, scores)],
+                                             ["doc_id", "row", "id", "log_weight", "apart"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", row_key("doc_id", "text").alias("row"), "text").mapInArrow(
-        run, f"doc_id {kind}, row long, log_weight double")
+    rows = docs.select("doc_id", row_key("doc_id", "text").alias("row"), row_key("doc_id").alias("id"), "text")
+    return rows.withColumn("fold", _fold()).mapInArrow(run, f"doc_id {kind}, row long, id long, log_weight double, apart double")
 
 
 def largest(rows: DataFrame, name: str, k: int) -> float:
@@ -125,22 +135,21 @@ def resample(docs: DataFrame, labels: DataFrame, keep: float = KEEP) -> DataFram
     """(doc_id, log_weight, score, selected, row) of every document.
 
     Reads ``doc_id`` and ``text``, and ``doc_id`` and ``quality`` of the labels. The size of the sample is the number of
-    documents whose weight reaches that of all but the lowest ``1 - keep`` of the labelled good ones kept from fitting (of
-    all labelled good ones, where these are so few that none was kept). Null and empty texts have weight 1 (log 0). Without
-    labelled good documents nothing is known and all are selected.
+    documents whose weight reaches that of all but the lowest ``1 - keep`` of the labelled good ones. All of these count for
+    the weights and for that bound, for which each is weighed without the counts of its own fold. Null and empty texts have
+    weight 1 (log 0). Without labelled good documents nothing is known and all are selected.
     """
-    good = cut_lineage(labels.where("quality = 1 and doc_id is not null").select(row_key("doc_id").alias("id")).distinct()
-                       .withColumn("unseen", F.pmod(F.xxhash64("id"), F.lit(HELD_BACK)) == 0))
-    ratios = log_ratios(*ngram_counts(docs, good.where("not unseen")))
-    scored = cut_lineage(log_weights(docs, ratios).withColumn("id", row_key("doc_id")))
+    good = cut_lineage(labels.where("quality = 1 and doc_id is not null").select(row_key("doc_id").alias("id")).distinct())
+    counts, everything = ngram_counts(docs, good)
+    ratios = np.array([log_ratios(c, everything) for c in (*(counts.sum(axis=0) - counts), counts.sum(axis=0))])
+    scored = cut_lineage(log_weights(docs, ratios))
     noise = -F.log(-F.log((F.pmod(F.xxhash64("row", F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)))
     scored = scored.withColumn("score", F.col("log_weight") + noise)
-    known = scored.join(good, "id").select("log_weight", "unseen")
-    counts = {r[0]: r[1] for r in known.groupBy("unseen").count().collect()}
-    if not counts:
+    known = scored.join(good, "id").select("apart")
+    n = known.count()
+    if not n:
         return scored.select("doc_id", "log_weight", "score", F.lit(True).alias("selected"), "row")
-    known = known.where("unseen") if True in counts else known
-    least = largest(known, "log_weight", math.ceil(keep * counts.get(True, counts.get(False))))
+    least = largest(known, "apart", math.ceil(keep * n))
     k = scored.where(F.col("log_weight") >= least).count()
     return scored.select("doc_id", "log_weight", "score", (F.col("score") >= largest(scored, "score", k)).alias("selected"), "row")
 
